@@ -1,0 +1,64 @@
+"""A versioned Parquet table for idempotent merges.
+
+Each merge writes a complete new version folder ``v-<n>`` beside the old
+ones through a committed write, together with the tags of every input
+portion applied so far.  Readers take the highest version.  Applying a
+portion whose tag is already recorded changes nothing, so a rerun after a
+stop, or a replayed streaming portion, is never counted twice.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tessera.sources import files
+
+TAGS_FILE = "_applied_tags.json"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _versions(self) -> list[int]:
+        out = []
+        for name in files.list_names(self.spark, self.path):
+            if name.startswith("v-") and name[2:].isdigit():
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest_version(self) -> int | None:
+        v = self._versions()
+        return v[-1] if v else None
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/v-{version:09d}"
+
+    def applied_tags(self) -> set[str]:
+        v = self.latest_version()
+        if v is None:
+            return set()
+        return set(json.loads(files.read_text(self.spark, f"{self._folder(v)}/{TAGS_FILE}")))
+
+    def read(self) -> DataFrame | None:
+        v = self.latest_version()
+        if v is None:
+            return None
+        return self.spark.read.schema(self.schema).parquet(self._folder(v))
+
+    def commit(self, df: DataFrame, tags: list[str]) -> int:
+        """Write ``df`` as the next version, recording ``tags`` as applied."""
+        prev = self.latest_version()
+        version = 0 if prev is None else prev + 1
+        all_tags = sorted(self.applied_tags() | set(tags))
+
+        def write(staging: str) -> None:
+            df.write.parquet(staging)
+            files.write_json(self.spark, f"{staging}/{TAGS_FILE}", all_tags)
+
+        files.committed_write(self.spark, self._folder(version), write)
+        return version
