@@ -94,3 +94,77 @@ class MatrixData:
     # Item x group ---------------------------------------------------------
     def groups(self) -> DataFrame:
         return self.table("item_groups").select("i", "j", "v")
+
+
+# The same derivations in SQL (DuckDB dialect), used to check the jobs ----------
+
+# Valid feature records: non-null vec of exactly 32 non-null elements.
+VALID_FEATURES_SQL = """
+SELECT row_id, vec, loaded_at, row_number() OVER () AS rid
+FROM user_features
+WHERE vec IS NOT NULL AND len(vec) = 32 AND len(list_filter(vec, lambda x: x IS NULL)) = 0
+"""
+
+# Latest valid version per row_id; conflicting ties left out.
+SNAPSHOT_SQL = f"""
+SELECT row_id, any_value(vec) AS vec, any_value(loaded_at) AS loaded_at
+FROM (
+    SELECT *, rank() OVER (PARTITION BY row_id ORDER BY loaded_at DESC NULLS LAST) AS rk
+    FROM ({VALID_FEATURES_SQL})
+)
+WHERE rk = 1
+GROUP BY row_id
+HAVING count(DISTINCT vec) = 1
+"""
+
+# Winning weight per name among part- files, 32 non-null elements.
+WEIGHTS_SQL = """
+SELECT name, file, pos, vec
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY file DESC, pos DESC) AS rn
+    FROM class_weights
+    WHERE starts_with(file, 'part-')
+)
+WHERE rn = 1 AND vec IS NOT NULL AND len(vec) = 32 AND len(list_filter(vec, lambda x: x IS NULL)) = 0
+"""
+
+# Valid user-item records summed per cell.
+CELLS_SQL = """
+SELECT i, j, sum(v) AS v FROM user_cells
+WHERE v IS NOT NULL AND j >= 0 AND j < 10000
+GROUP BY i, j
+"""
+
+# As CELLS_SQL over finite values only.
+FINITE_CELLS_SQL = """
+SELECT i, j, sum(v) AS v FROM user_cells
+WHERE v IS NOT NULL AND isfinite(v) AND j >= 0 AND j < 10000
+GROUP BY i, j
+"""
+
+# Valid sparse term rows.
+VALID_TERMS_SQL = """
+SELECT row_id, size, idx, vals, row_number() OVER () AS rid FROM user_terms
+WHERE idx IS NOT NULL AND vals IS NOT NULL AND len(idx) = len(vals)
+  AND len(list_filter(idx, lambda x: x IS NULL)) = 0 AND len(list_filter(vals, lambda x: x IS NULL)) = 0
+  AND size = 5000 AND len(list_filter(idx, lambda x: x < 0 OR x >= 5000)) = 0
+  AND len(list_distinct(idx)) = len(idx)
+"""
+
+# Valid term rows with exact copies counted once, as entries (stored values).
+TERM_ENTRIES_SQL = f"""
+SELECT row_id AS i, unnest(idx)::BIGINT AS j, unnest(vals) AS v
+FROM (SELECT DISTINCT row_id, size, idx, vals FROM ({VALID_TERMS_SQL}))
+"""
+
+# The 'users' count of dimension directory 'dims'.
+USERS_SQL = """
+SELECT CAST(arg_max(json_extract_string(trim(line), '$.users'), file) AS BIGINT)
+FROM dim_files
+WHERE dir = 'dims' AND line_no = 1 AND json_extract_string(trim(line), '$.users') IS NOT NULL
+"""
+
+# Snapshot rows exploded to (row_id, k, x), zeros included.
+SNAPSHOT_ELEMENTS_SQL = f"""
+SELECT row_id, unnest(range(32)) AS k, unnest(vec) AS x FROM ({SNAPSHOT_SQL})
+"""

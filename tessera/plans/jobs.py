@@ -28,7 +28,17 @@ from tessera.operators import snapshot as S
 from tessera.operators import transpose as TR
 from tessera.operators.scores import dot_scores
 from tessera.operators.vectorops import subtract_vector
-from tessera.plans.inputs import MatrixData
+from tessera.plans.inputs import (
+    CELLS_SQL,
+    SNAPSHOT_ELEMENTS_SQL,
+    SNAPSHOT_SQL,
+    TERM_ENTRIES_SQL,
+    USERS_SQL,
+    VALID_FEATURES_SQL,
+    VALID_TERMS_SQL,
+    WEIGHTS_SQL,
+    MatrixData,
+)
 from tessera.session import work_dir
 from tessera.sources import dimensions as D
 from tessera.sources import files
@@ -594,3 +604,102 @@ def run_cells_merge(spark: SparkSession, data_dir: str, table_path: str | None =
 def cells_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell table of per-cell totals and record counts after merging the raw records."""
     return run_cells_merge(spark, data_dir).output
+
+
+# Check SQL (DuckDB dialect) for the jobs above ------------------------------------
+
+FEATURE_MEANS_SQL = f"""
+SELECT k, avg(x) AS m FROM (SELECT unnest(range(32)) AS k, unnest(vec) AS x FROM ({VALID_FEATURES_SQL})) GROUP BY k
+"""
+
+MEAN_RECORD_SQL = f"""
+SELECT 1::BIGINT AS row_id, list(m ORDER BY k) AS vec FROM ({FEATURE_MEANS_SQL}) HAVING count(*) > 0
+"""
+
+MINUS_OFFSET_SQL = f"""
+SELECT f.row_id, list_transform(range(1, 33), lambda k: f.vec[k] - o.o[k]) AS vec
+FROM ({VALID_FEATURES_SQL}) f,
+     (SELECT arg_max(vec, pos) AS o FROM offset_vectors WHERE file = 'baseline/part-00000') o
+"""
+
+KEYED_SCORES_SQL = f"""
+SELECT f.row_id, w.name, list_sum(list_transform(range(1, 33), lambda k: f.vec[k] * w.vec[k])) AS score, f.row_id::VARCHAR || '_' || w.name AS score_key
+FROM ({VALID_FEATURES_SQL}) f, ({WEIGHTS_SQL}) w
+"""
+
+SCORES_SQL = f"""
+SELECT f.row_id, w.name, list_sum(list_transform(range(1, 33), lambda k: f.vec[k] * w.vec[k])) AS score
+FROM ({VALID_FEATURES_SQL}) f, ({WEIGHTS_SQL}) w
+"""
+
+ITEM_ROWS_SQL = """
+WITH d AS (SELECT dir, file, trim(line) AS t FROM dim_files
+           WHERE dir IN ('dims', 'dims_override') AND line_no = 1 AND trim(line) <> ''),
+kv AS (SELECT dir, file, unnest(json_keys(t)) AS name, t FROM d),
+vals AS (SELECT dir, file, name, json_extract(t, '$."' || name || '"') AS x FROM kv),
+dims AS (SELECT dir, name, arg_max(x::VARCHAR, file) AS value FROM vals GROUP BY dir, name),
+shape AS (SELECT
+    coalesce(max(value) FILTER (WHERE dir = 'dims_override' AND name = 'users'),
+             max(value) FILTER (WHERE dir = 'dims' AND name = 'users'))::BIGINT AS n_rows,
+    coalesce(max(value) FILTER (WHERE dir = 'dims_override' AND name = 'items'),
+             max(value) FILTER (WHERE dir = 'dims' AND name = 'items'))::BIGINT AS n_cols FROM dims),
+c AS (SELECT u.i, u.j, sum(u.v) AS v FROM user_cells u, shape s
+      WHERE u.v IS NOT NULL AND u.i >= 0 AND u.i < s.n_rows AND u.j >= 0 AND u.j < s.n_cols GROUP BY u.i, u.j)
+SELECT c.j AS row_id, any_value(s.n_rows) AS size, list(c.i ORDER BY c.i) AS idx, list(c.v ORDER BY c.i) AS vals
+FROM c, shape s WHERE c.v <> 0 GROUP BY c.j
+"""
+
+ITEM_TERM_PRODUCT_SQL = f"""
+WITH a AS ({CELLS_SQL}), b AS ({TERM_ENTRIES_SQL})
+SELECT a.j AS i, b.j AS j, sum(a.v * b.v) AS v
+FROM a JOIN b ON a.i = b.i GROUP BY a.j, b.j HAVING sum(a.v * b.v) <> 0
+"""
+
+CENTRED_FEATURES_SQL = f"""
+WITH e AS (SELECT rid, row_id, unnest(range(32)) AS k, unnest(vec) AS x FROM ({VALID_FEATURES_SQL}))
+SELECT any_value(e.row_id) AS row_id, list(e.x - m.m ORDER BY e.k) AS vec
+FROM e JOIN ({FEATURE_MEANS_SQL}) m USING (k) GROUP BY e.rid
+"""
+
+CENTRED_FEATURE_SCORES_SQL = f"""
+WITH e AS (SELECT rid, row_id, unnest(range(32)) AS k, unnest(vec) AS x FROM ({VALID_FEATURES_SQL}))
+SELECT any_value(e.row_id) AS row_id, w.name, sum((e.x - m.m) * w.vec[e.k + 1]) AS score
+FROM e JOIN ({FEATURE_MEANS_SQL}) m USING (k), ({WEIGHTS_SQL}) w
+GROUP BY e.rid, w.name
+"""
+
+USER_GROUP_PRODUCT_SQL = f"""
+SELECT c.i, g.j, sum(c.v * g.v) AS v FROM ({CELLS_SQL}) c JOIN item_groups g ON c.j = g.i
+GROUP BY c.i, g.j HAVING sum(c.v * g.v) <> 0
+"""
+
+ITEM_GRAM_SQL = f"""
+WITH c AS ({CELLS_SQL})
+SELECT a.j AS i, b.j AS j, sum(a.v * b.v) AS v
+FROM c a JOIN c b ON a.i = b.i GROUP BY a.j, b.j HAVING sum(a.v * b.v) <> 0
+"""
+
+SNAPSHOT_COVARIANCE_SQL = f"""
+WITH f AS (SELECT row_id FROM ({SNAPSHOT_SQL}) WHERE len(list_filter(vec, lambda x: NOT isfinite(x))) = 0),
+e AS (SELECT e.* FROM ({SNAPSHOT_ELEMENTS_SQL}) e JOIN f USING (row_id))
+SELECT a.k::INT AS i, b.k::INT AS j, covar_samp(a.x, b.x) AS v
+FROM e a JOIN e b USING (row_id) GROUP BY a.k, b.k
+"""
+
+SPLIT_SCORES_SQL = SCORES_SQL
+
+INFERRED_DIMENSIONS_SQL = f"""
+WITH c AS (SELECT i, j FROM user_cells WHERE v IS NOT NULL AND j >= 0),
+t AS ({VALID_TERMS_SQL})
+SELECT 'users' AS name, greatest((SELECT max(i) FROM c), (SELECT max(row_id) FROM t)) + 1 AS value
+UNION ALL SELECT 'items', greatest((SELECT max(j) FROM c), (SELECT max(i) FROM item_groups)) + 1
+UNION ALL SELECT 'terms', 5000
+UNION ALL SELECT 'groups', (SELECT max(j) FROM item_groups) + 1
+"""
+
+SNAPSHOT_TABLE_SQL = SNAPSHOT_SQL
+
+CELL_TOTALS_SQL = """
+SELECT i, j, sum(v) AS v, count(*) AS n_records FROM user_cells
+WHERE v IS NOT NULL AND j >= 0 AND j < 10000 GROUP BY i, j
+"""

@@ -19,7 +19,19 @@ from tessera.operators import product as P
 from tessera.operators import transpose as TR
 from tessera.operators.scores import dot_scores, entry_scores
 from tessera.operators.vectorops import add_vector, narrow_row_key, select_columns, subtract_vector
-from tessera.plans.inputs import GROUPS, MatrixData
+from tessera.plans.inputs import (
+    CELLS_SQL,
+    FINITE_CELLS_SQL,
+    GROUPS,
+    SNAPSHOT_ELEMENTS_SQL,
+    SNAPSHOT_SQL,
+    TERM_ENTRIES_SQL,
+    USERS_SQL,
+    VALID_FEATURES_SQL,
+    VALID_TERMS_SQL,
+    WEIGHTS_SQL,
+    MatrixData,
+)
 from tessera.sources import dimensions as D
 from tessera.sources.vectors import last_vectors
 from tessera.sources.weights import resolve_weights
@@ -421,3 +433,230 @@ def resolve_shapes(
         out.append((name, rows, cols))
     schema = "matrix string, n_rows bigint, n_cols bigint"
     return spark.createDataFrame(out, schema)
+
+
+# Check SQL (DuckDB dialect) for the queries above --------------------------------
+
+LATEST_VECTOR_SCORES_SQL = f"""
+SELECT s.row_id, w.name, list_sum(list_transform(range(1, 33), lambda k: s.vec[k] * w.vec[k])) AS score
+FROM ({SNAPSHOT_SQL}) s, ({WEIGHTS_SQL}) w
+"""
+
+SNAPSHOT_MEANS_SQL = f"""
+SELECT k, avg(x) AS m FROM ({SNAPSHOT_ELEMENTS_SQL}) GROUP BY k
+"""
+
+CENTRED_SNAPSHOT_SCORES_SQL = f"""
+SELECT e.row_id, w.name, sum((e.x - m.m) * w.vec[e.k + 1]) AS score
+FROM ({SNAPSHOT_ELEMENTS_SQL}) e JOIN ({SNAPSHOT_MEANS_SQL}) m USING (k), ({WEIGHTS_SQL}) w
+GROUP BY e.row_id, w.name
+"""
+
+USER_GROUP_SCORES_SQL = f"""
+WITH c AS ({CELLS_SQL}),
+users AS (SELECT DISTINCT i AS row_id FROM c),
+p AS (SELECT c.i AS row_id, g.j AS grp, sum(c.v * g.v) AS score
+      FROM c JOIN item_groups g ON c.j = g.i GROUP BY c.i, g.j)
+SELECT u.row_id, r.grp, coalesce(p.score, 0.0) AS score
+FROM users u CROSS JOIN (SELECT range::BIGINT AS grp FROM range(50)) r
+LEFT JOIN p ON p.row_id = u.row_id AND p.grp = r.grp
+"""
+
+SNAPSHOT_COLUMN_MEANS_SQL = f"""
+SELECT k::INT AS j, m AS mean FROM ({SNAPSHOT_MEANS_SQL})
+"""
+
+SPARSE_COLUMN_MEANS_SQL = f"""
+WITH t AS ({VALID_TERMS_SQL}),
+n AS (SELECT count(*) AS n FROM t),
+s AS (SELECT j, sum(x) AS s FROM (SELECT unnest(idx) AS j, unnest(vals) AS x FROM t) GROUP BY j)
+SELECT r.range::INT AS j, coalesce(s.s, 0.0) / n.n AS mean
+FROM range(5000) r CROSS JOIN n LEFT JOIN s ON s.j = r.range
+WHERE n.n > 0
+"""
+
+CELL_COLUMN_MEANS_SQL = f"""
+WITH s AS (SELECT j, sum(v) AS s FROM user_cells WHERE v IS NOT NULL AND j >= 0 AND j < 10000 GROUP BY j)
+SELECT r.range::BIGINT AS j, coalesce(s.s, 0.0) / ({USERS_SQL}) AS mean
+FROM range(10000) r LEFT JOIN s ON s.j = r.range
+"""
+
+CENTRED_SNAPSHOT_SQL = f"""
+SELECT e.row_id, list(e.x - m.m ORDER BY e.k) AS vec
+FROM ({SNAPSHOT_ELEMENTS_SQL}) e JOIN ({SNAPSHOT_MEANS_SQL}) m USING (k)
+GROUP BY e.row_id
+"""
+
+CENTRED_TERMS_SQL = f"""
+WITH t AS ({VALID_TERMS_SQL}),
+n AS (SELECT count(*) AS n FROM t),
+e AS (SELECT rid, unnest(idx) AS j, unnest(vals) AS x FROM t),
+m AS (SELECT r.range AS j, coalesce(sum(e.x), 0.0) / any_value(n.n) AS m
+      FROM range(5000) r CROSS JOIN n LEFT JOIN e ON e.j = r.range GROUP BY r.range),
+grid AS (SELECT t.rid, t.row_id, m.j, m.m FROM t CROSS JOIN m)
+SELECT g.row_id, list(coalesce(e.x, 0.0) - g.m ORDER BY g.j) AS vec
+FROM grid g LEFT JOIN e ON e.rid = g.rid AND e.j = g.j
+GROUP BY g.rid, g.row_id
+"""
+
+DENSE_TERMS_SQL = f"""
+WITH t AS ({VALID_TERMS_SQL}),
+e AS (SELECT rid, unnest(idx) AS j, unnest(vals) AS x FROM t),
+grid AS (SELECT t.rid, t.row_id, r.range AS j FROM t CROSS JOIN range(5000) r)
+SELECT g.row_id, list(coalesce(e.x, 0.0) ORDER BY g.j) AS vec
+FROM grid g LEFT JOIN e ON e.rid = g.rid AND e.j = g.j
+GROUP BY g.rid, g.row_id
+"""
+
+BASELINE_OFFSET_SQL = """
+SELECT arg_max(vec, pos) AS o FROM offset_vectors WHERE file = 'baseline/part-00000'
+"""
+
+PLUS_OFFSET_SQL = f"""
+SELECT f.row_id, list_transform(range(1, 33), lambda k: f.vec[k] + o.o[k]) AS vec
+FROM ({VALID_FEATURES_SQL}) f, ({BASELINE_OFFSET_SQL}) o
+"""
+
+FEATURE_BLOCK_SQL = f"""
+SELECT row_id, vec[9:24] AS vec FROM ({VALID_FEATURES_SQL})
+"""
+
+NARROW_KEYS_SQL = f"""
+SELECT row_id::INTEGER AS row_id, vec FROM ({VALID_FEATURES_SQL})
+"""
+
+SNAPSHOT_ENTRIES_SQL = f"""
+SELECT row_id AS i, k::BIGINT AS j, x AS v FROM ({SNAPSHOT_ELEMENTS_SQL}) WHERE x <> 0
+"""
+
+TERM_NONZERO_ENTRIES_SQL = f"""
+SELECT i, j, v FROM ({TERM_ENTRIES_SQL}) WHERE v <> 0
+"""
+
+USER_ROWS_SQL = f"""
+SELECT i AS row_id, 10000::INTEGER AS size, list(j ORDER BY j) AS idx, list(v ORDER BY j) AS vals
+FROM ({CELLS_SQL}) WHERE v <> 0 GROUP BY i
+"""
+
+ITEM_USER_ENTRIES_SQL = f"""
+SELECT j AS i, i AS j, v FROM ({CELLS_SQL}) WHERE v <> 0
+"""
+
+TERM_ROWS_SQL = f"""
+SELECT j AS row_id, ({USERS_SQL}) AS size, list(i ORDER BY i) AS idx, list(v ORDER BY i) AS vals
+FROM ({TERM_ENTRIES_SQL}) WHERE v <> 0 GROUP BY j
+"""
+
+FEATURE_ROWS_SQL = f"""
+SELECT k::BIGINT AS row_id, ({USERS_SQL}) AS size, list(row_id ORDER BY row_id) AS idx,
+       list(x ORDER BY row_id) AS vals
+FROM ({SNAPSHOT_ELEMENTS_SQL}) WHERE x <> 0 GROUP BY k
+"""
+
+FEATURE_ITEM_PRODUCT_SQL = f"""
+SELECT e.k::INT AS i, c.j, sum(e.x * c.v) AS v
+FROM ({SNAPSHOT_ELEMENTS_SQL}) e JOIN ({CELLS_SQL}) c ON c.i = e.row_id
+GROUP BY e.k, c.j HAVING sum(e.x * c.v) <> 0
+"""
+
+SNAPSHOT_GRAM_SQL = f"""
+SELECT a.k::INT AS i, b.k::INT AS j, sum(a.x * b.x) AS v
+FROM ({SNAPSHOT_ELEMENTS_SQL}) a JOIN ({SNAPSHOT_ELEMENTS_SQL}) b USING (row_id)
+GROUP BY a.k, b.k
+"""
+
+TERM_GRAM_SQL = f"""
+WITH e AS ({TERM_ENTRIES_SQL})
+SELECT a.j AS i, b.j AS j, sum(a.v * b.v) AS v
+FROM e a JOIN e b ON a.i = b.i GROUP BY a.j, b.j HAVING sum(a.v * b.v) <> 0
+"""
+
+USER_GROUP_TOTALS_SQL = f"""
+SELECT c.i, g.j, sum(c.v * g.v) AS v FROM ({CELLS_SQL}) c JOIN item_groups g ON c.j = g.i GROUP BY c.i, g.j
+"""
+
+GROUP_GRAM_SQL = f"""
+WITH m AS ({USER_GROUP_TOTALS_SQL})
+SELECT a.j AS i, b.j AS j, sum(a.v * b.v) AS v
+FROM m a JOIN m b ON a.i = b.i GROUP BY a.j, b.j HAVING sum(a.v * b.v) <> 0
+"""
+
+GROUP_COVARIANCE_SQL = f"""
+WITH m AS (SELECT c.i, g.j, sum(c.v * g.v) AS v FROM ({FINITE_CELLS_SQL}) c JOIN item_groups g ON c.j = g.i GROUP BY c.i, g.j),
+n AS (SELECT ({USERS_SQL})::DOUBLE AS n),
+present AS (SELECT DISTINCT i FROM m),
+grid AS (SELECT p.i, r.range::BIGINT AS j FROM present p CROSS JOIN range(50) r),
+d AS (SELECT g.i, g.j, coalesce(m.v, 0.0) AS v FROM grid g LEFT JOIN m ON m.i = g.i AND m.j = g.j),
+mu AS (SELECT r.range::BIGINT AS j, coalesce(sum(d.v), 0.0) / any_value(n.n) AS mu
+       FROM range(50) r CROSS JOIN n LEFT JOIN d ON d.j = r.range GROUP BY r.range),
+c AS (SELECT d.i, d.j, d.v - mu.mu AS x, mu.mu FROM d JOIN mu USING (j)),
+absent AS (SELECT n.n - (SELECT count(*) FROM present) AS k FROM n)
+SELECT a.j AS i, b.j AS j,
+       (coalesce(p.s, 0.0) + absent.k * a.mu * b.mu) / (n.n - 1) AS v
+FROM mu a CROSS JOIN mu b CROSS JOIN n CROSS JOIN absent
+LEFT JOIN (SELECT x.j AS a, y.j AS b, sum(x.x * y.x) AS s FROM c x JOIN c y ON x.i = y.i GROUP BY x.j, y.j) p
+  ON p.a = a.j AND p.b = b.j
+"""
+
+FEATURE_QUARANTINE_SQL = """
+SELECT row_id, loaded_at, CASE WHEN vec IS NULL THEN NULL ELSE len(vec) END::INTEGER AS n_elements,
+       CASE WHEN vec IS NULL THEN 'null_vec' WHEN len(vec) <> 32 THEN 'wrong_length'
+            ELSE 'null_element' END AS reason
+FROM user_features
+WHERE vec IS NULL OR len(vec) <> 32 OR len(list_filter(vec, lambda x: x IS NULL)) > 0
+"""
+
+TERMS_QUARANTINE_SQL = """
+SELECT row_id, size, n_idx, reason FROM (
+  SELECT row_id, size, CASE WHEN idx IS NULL THEN NULL ELSE len(idx) END::INTEGER AS n_idx,
+    CASE WHEN idx IS NULL OR vals IS NULL THEN 'null_arrays'
+         WHEN len(idx) <> len(vals) THEN 'length_mismatch'
+         WHEN len(list_filter(idx, lambda x: x IS NULL)) > 0 OR len(list_filter(vals, lambda x: x IS NULL)) > 0 THEN 'null_value'
+         WHEN size <> 5000 THEN 'bad_size'
+         WHEN len(list_filter(idx, lambda x: x < 0 OR x >= size)) > 0 THEN 'index_out_of_range'
+         WHEN len(list_distinct(idx)) <> len(idx) THEN 'repeated_index'
+    END AS reason
+  FROM user_terms)
+WHERE reason IS NOT NULL
+"""
+
+CELLS_QUARANTINE_SQL = """
+SELECT i, j, v, CASE WHEN v IS NULL THEN 'null_v' ELSE 'bad_item' END AS reason
+FROM user_cells WHERE v IS NULL OR j < 0 OR j >= 10000
+"""
+
+WEIGHT_SET_SQL = WEIGHTS_SQL
+
+LAST_VECTORS_SQL = """
+SELECT file, max(pos) AS pos, arg_max(vec, pos) AS vec, count(*) AS n_records,
+       coalesce(len(arg_max(vec, pos)) = 32 AND len(list_filter(arg_max(vec, pos), lambda x: x IS NULL)) = 0, false) AS valid
+FROM offset_vectors GROUP BY file
+"""
+
+MERGED_DIMENSIONS_SQL = """
+WITH f AS (SELECT dir, file, trim(line) AS t FROM dim_files
+           WHERE dir IN ('dims', 'dims_override') AND line_no = 1 AND trim(line) <> ''),
+kv AS (SELECT dir, file, unnest(json_keys(t)) AS name, t FROM f),
+vals AS (SELECT dir, file, name, json_extract(t, '$."' || name || '"') AS x FROM kv),
+ok AS (SELECT dir, file, name,
+              CASE WHEN json_type(x) IN ('UBIGINT', 'BIGINT') THEN x::VARCHAR::BIGINT
+                   WHEN json_type(x) = 'VARCHAR' AND regexp_full_match(x ->> '$', '-?[0-9]+') THEN (x ->> '$')::BIGINT
+              END AS value FROM vals)
+SELECT dir, name, arg_max(value, file) AS value FROM ok WHERE value IS NOT NULL GROUP BY dir, name
+"""
+
+INFERRED_SHAPES_SQL = f"""
+SELECT 'U' AS matrix, max(i) + 1 AS n_rows, max(j) + 1 AS n_cols FROM user_cells WHERE v IS NOT NULL AND j >= 0
+UNION ALL SELECT 'T', max(row_id) + 1, 5000 FROM ({VALID_TERMS_SQL})
+UNION ALL SELECT 'G', max(i) + 1, max(j) + 1 FROM item_groups
+UNION ALL SELECT 'X', max(row_id) + 1, 32 FROM ({VALID_FEATURES_SQL})
+"""
+
+RESOLVED_SHAPES_SQL = f"""
+WITH d AS ({MERGED_DIMENSIONS_SQL}),
+v AS (SELECT name, coalesce(max(value) FILTER (WHERE dir = 'dims_override'), max(value) FILTER (WHERE dir = 'dims')) AS value
+      FROM d GROUP BY name),
+s(matrix, r, c) AS (VALUES ('U', 'users', 'items'), ('T', 'users', 'terms'), ('G', 'items', 'groups'), ('X', 'users', 'features'))
+SELECT s.matrix, rv.value AS n_rows, cv.value AS n_cols
+FROM s JOIN v rv ON rv.name = s.r JOIN v cv ON cv.name = s.c
+"""
