@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.validation import dense_finite, dense_valid, sparse_valid
 from tessera.operators import cells as C
 from tessera.operators.snapshot import latest_snapshot
+from tessera.session import ship_library
 from tessera.sources import dimensions as D
 from tessera.sources.tables import read_table
 from tessera.sources.vectors import offset_vector
@@ -34,6 +35,7 @@ class MatrixData:
     """Lazy accessors for the matrices of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, width: int = FEATURES, items: int = ITEMS, terms: int = TERMS):
+        ship_library(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.width = width

@@ -33,6 +33,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tesse
     )
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
+    ship_library(spark)
     return spark
 
 
@@ -62,3 +63,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder path under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/tessera-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per SparkContext.
+
+    Task code refers to helpers in this package by module name, so the
+    workers must be able to import it.  A cluster normally installs the
+    package on its executors or passes it with ``--py-files``; this adds the
+    same zip through ``SparkContext.addPyFile`` when that has not been done.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tessera_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="tessera-lib-"), "tessera.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, names in os.walk(pkg):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    sc._tessera_shipped = True

@@ -14,6 +14,7 @@ from tessera.operators.scores import dot_scores
 from tessera.operators.vectorops import subtract_vector
 from tessera.plans import jobs as J
 from tessera.sources import files
+from tessera.session import ship_library
 from tessera.sources import tables as TB
 
 
@@ -27,6 +28,7 @@ class StreamPaths:
 
 def read_stream(spark: SparkSession, path: str, schema, max_files: int = 1, file_glob: str | None = None) -> DataFrame:
     """A file stream over the Parquet files of folder ``path``, ``max_files`` per portion."""
+    ship_library(spark)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
