@@ -1,6 +1,7 @@
 """Products against NumPy, with and without hot-key salting, and plan shapes."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -32,6 +33,30 @@ def test_salted_gram_is_symmetric_and_exact(spark):
     assert np.array_equal(g, a.T @ a)
 
 
+@pytest.mark.parametrize("ratio", [0, 10**9])
+def test_combined_and_prepartitioned_sums_agree(spark, monkeypatch, ratio):
+    """Both ways of summing product terms give the exact product, salted or not."""
+    monkeypatch.setattr(P, "COMBINE_RATIO", ratio)
+    a, b = skewed(5), skewed(6, d=9)
+    ea, eb = entries_of(spark, a), entries_of(spark, b)
+    for limit in (P.PAIR_LIMIT, 10):
+        assert np.array_equal(to_matrix(P.transpose_multiply(spark, ea, eb, pair_limit=limit), (12, 9)), a.T @ b)
+        assert np.array_equal(to_matrix(P.gram(spark, ea, pair_limit=limit), (12, 12)), a.T @ a)
+
+
+def test_term_sum_plan_follows_terms_per_cell(spark, monkeypatch):
+    """Few terms per cell: exchange on the cell first; many: map-side partial sums."""
+    a = skewed(7)
+    e = entries_of(spark, a)
+    monkeypatch.setattr(P, "COMBINE_RATIO", 10**9)
+    pre = _plan(P.gram(spark, e))
+    monkeypatch.setattr(P, "COMBINE_RATIO", 0)
+    comb = _plan(P.gram(spark, e))
+    below = lambda plan: plan.split("Exchange hashpartitioning(x", 1)[1]
+    assert "partial_sum" not in below(pre)
+    assert "partial_sum" in below(comb)
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.integers(min_value=0, max_value=10_000))
 def test_transpose_laws(spark, seed):
