@@ -33,42 +33,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import connected_components, stored
-from tessera.llm.text import lower_words, read, text_bytes
+from tessera.llm.text import read, text_bytes
+from tessera.llm.wordhash import shingle_sets
 
-WIDTH = 5
-FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 BLOCK_SHINGLES = 200_000
-
-
-class WordHashes(dict):
-    """Word to 64-bit hash, forgotten when it has grown large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-HASHES = WordHashes()
-
-
-def shingle_set(data: bytes | None) -> np.ndarray:
-    """The sorted distinct hashes of a text's shingles."""
-    words = lower_words(data)
-    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
-    width = min(WIDTH, len(words))
-    if not width:
-        return hashes
-    mixed = np.full(len(words) - width + 1, width, np.uint64)
-    for k in range(width):
-        mixed += (hashes[k : len(words) - width + 1 + k] ^ (hashes[k : len(words) - width + 1 + k] >> np.uint64(31))) * FACTORS[k]
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * FACTORS[0]
-    return np.unique(mixed ^ (mixed >> np.uint64(29)))
+BROADCAST_ROWS = 2_000_000
 
 
 def set_id(shingles: np.ndarray) -> int | None:
@@ -93,65 +66,76 @@ def prefix_length(n: int) -> int:
 def document_sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
-            columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(set_id, sets), pa.int64())]
+            named = [(len(s), set_id(s)) for s in shingle_sets(batch.column(1).to_pylist())]
+            columns = [batch.column(0), *(pa.array([x[k] for x in named], pa.int64()) for k in (0, 1))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id"])
 
     return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-def shingle_rows(docs: DataFrame, prefix_only: bool) -> DataFrame:
-    """(shingle, set_id, n) for all shingles of every text, or for its prefix."""
+def prefixes(docs: DataFrame) -> DataFrame:
+    """(shingle, set_id) for the prefix of every text's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for at in range(0, len(texts), 500):
-                sets = [s for s in map(shingle_set, texts[at : at + 500]) if len(s)]
-                if not sets:
-                    continue
-                kept = [s[: prefix_length(len(s))] if prefix_only else s for s in sets]
-                lengths = [len(k) for k in kept]
-                columns = [
-                    np.concatenate(kept).view(np.int64),
-                    np.repeat(np.array([set_id(s) for s in sets], np.int64), lengths),
-                    np.repeat(np.array([len(s) for s in sets], np.int32), lengths),
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set_id", "n"])
+            for at in range(0, len(texts), 1000):
+                sets = {set_id(s): s[: prefix_length(len(s))] for s in shingle_sets(texts[at : at + 1000]) if len(s)}
+                if sets:
+                    names = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
+                    shingles = np.concatenate(list(sets.values())).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(names)], names=["shingle", "set_id"])
+
+    return docs.select(text_bytes().alias("text")).mapInArrow(run, "shingle long, set_id long")
+
 
-    return docs.select(text_bytes().alias("text")).mapInArrow(run, "shingle long, set_id long, n int")
+def least_overlap_of(n: Column) -> Column:
+    return F.floor((4 * n + 4) / 5).cast("int")
 
 
 def sets_with_company(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """One doc_id for each set whose prefix shares enough shingles with other sets."""
-    rows = shingle_rows(docs, prefix_only=True).select("shingle", "set_id")
+    """(set_id, doc_id) of sets whose prefix shares as many shingles with other sets as any link needs."""
+    rows = prefixes(docs)
     shared = rows.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).filter("lo != hi")
     hits = rows.join(shared.select("shingle"), "shingle").groupBy("set_id").agg(F.count("*").alias("hits"))
-    copies = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies"))
-    smallest_partner = F.floor((4 * F.col("n") + 4) / 5)
-    enough = 1 + F.floor(smallest_partner / 20)
-    return hits.join(copies, "set_id").filter(F.col("hits") >= enough * F.col("copies")).select("doc_id")
+    copies = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    must_share = 1 + F.floor(least_overlap_of(F.col("n")) / 20)
+    return hits.join(copies, "set_id").filter(F.col("hits") >= must_share).select("set_id", "doc_id")
 
 
-def search_groups(members: DataFrame) -> DataFrame:
-    """(set_id, group) so that linked sets meet, from rows (shingle, set_id, n).
+def search_groups(sets: DataFrame) -> DataFrame:
+    """(set_id, n, group) so that linked sets are in one group, from full sets.
 
     With a set's shingles in order from rare to frequent, linked sets share one
-    of the first n - T + 1; those that no other set holds take up places there.
+    of the first n - T + 1.  Shingles that no other set holds take up places
+    there; a set that has no place left links with nothing.
     """
+    members = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     frequency = members.groupBy("shingle").agg(F.count("*").alias("f")).filter("f > 1")
-    held = members.join(frequency, "shingle").groupBy("set_id", "n")
-    ordered = held.agg(F.sort_array(F.collect_list(F.struct("f", "shingle"))).alias("common"))
-    places = F.col("n") - F.floor((4 * F.col("n") + 4) / 5) + 1 - (F.col("n") - F.size("common"))
-    rare = stored(
-        ordered.withColumn("places", places.cast("int")).filter("places > 0")
-        .select("set_id", F.explode(F.slice("common", F.lit(1), F.col("places"))).alias("x"))
-        .select("set_id", "x.shingle"),
-        "rare-shingles",
-    )
-    hubs = rare.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("f")).filter("f > 1")
-    edges = rare.join(hubs, "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    return connected_components(edges).toDF("set_id", "group")
+    held = members.join(frequency, "shingle").groupBy("set_id", "n").agg(F.collect_set(F.struct("f", "shingle")).alias("common"))
+    places = F.size("common") - least_overlap_of(F.col("n")) + 1
+    first = F.slice(F.sort_array("common"), F.lit(1), F.col("places"))["shingle"]
+    rare = stored(held.withColumn("places", places).filter("places > 0").select("set_id", "n", first.alias("shingles")), "rare-shingles")
+    placed = rare.select("set_id", F.explode("shingles").alias("shingle"))
+    hubs = placed.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).filter("hub != last")
+    edges = placed.join(hubs, "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
+    return rare.select("set_id", "n").join(connected_components(edges).toDF("set_id", "group"), "set_id")
+
+
+def full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the documents in ``chosen``, whose ids are broadcast unless they are too many."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for at in range(0, len(texts), 500):
+                sets = [s.view(np.int64) for s in shingle_sets(texts[at : at + 500]) if len(s)]
+                columns = [pa.array(map(set_id, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["set_id", "shingles"])
+
+    ids = chosen.select("doc_id")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    return docs.join(ids, "doc_id", "left_semi").select(text_bytes().alias("text")).mapInArrow(run, "set_id long, shingles array<long>")
 
 
 def occurrence_links(ids: list[int], sets: list[np.ndarray], blocks: list[int], across: bool) -> Iterator[tuple[int, int]]:
@@ -197,36 +181,35 @@ def occurrence_links(ids: list[int], sets: list[np.ndarray], blocks: list[int],
             yield ids[i], ids[order[find(q)]]
 
 
-def search(members: DataFrame, groups: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Links (a, b) within the groups; small groups share a task, large ones are cut into pairs of blocks."""
-    sizes = members.join(groups, "set_id").groupBy("group").agg(F.count("*").alias("shingles"))
-    total = sizes.agg(F.sum("shingles")).first()[0] or 0
-    bins = max(1, -(-total // block_shingles))
-    sizes = sizes.withColumn("blocks", F.ceil(2 * F.col("shingles") / block_shingles).cast("int"))
-    placed = groups.join(sizes.withColumn("blocks", F.when(F.col("shingles") > block_shingles, F.col("blocks")).otherwise(1)), "group")
-    placed = placed.withColumn("block", F.pmod(F.hash("set_id"), F.col("blocks")))
-    bin_name = F.when(F.col("blocks") > 1, F.col("group").cast("string")).otherwise(F.concat(F.lit("bin"), F.pmod(F.xxhash64("group"), F.lit(bins))))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = placed.select("set_id", bin_name.alias("bin"), "block", other.alias("other")).select(
-        "set_id", "bin", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+def search(sets: DataFrame, placed: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Links (a, b) within groups, from full sets and (set_id, n, group).
+
+    Small groups share a task; large ones are cut into pairs of blocks.
+    """
+    sizes = stored(placed.groupBy("group").agg(F.sum("n").alias("shingles")), "group-sizes")
+    bins = -(-(sizes.agg(F.sum("shingles")).first()[0] or 1) // block_shingles)
+    large = F.col("shingles") > block_shingles
+    blocks = F.when(large, F.ceil(2 * F.col("shingles") / block_shingles)).otherwise(1).cast("int")
+    bin_name = F.when(large, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(bins)))
+    dealt = placed.join(sizes, "group").select("set_id", bin_name.alias("bin"), blocks.alias("blocks"), F.pmod(F.hash("set_id"), blocks).alias("block"))
+    tasks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "set_id", "bin", "blocks", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
-    packed = members.groupBy("set_id").agg(F.collect_list("shingle").alias("shingles"))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         across = bool(group["i"].iloc[0] != group["j"].iloc[0])
         found = occurrence_links(group["set_id"].tolist(), list(group["shingles"]), group["block"].tolist(), across)
         return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
-    return tasks.join(packed, "set_id").groupBy("bin", "i", "j").applyInPandas(run, "a long, b long")
+    return tasks.join(sets, "set_id").groupBy("bin", "blocks", "i", "j").applyInPandas(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document."""
     sets = stored(document_sets(docs), "document-sets")
     company = stored(sets_with_company(docs, sets.filter("set_id is not null")), "sets-with-company")
-    members = stored(shingle_rows(docs.join(company, "doc_id", "left_semi"), prefix_only=False).distinct(), "shared-sets")
-    links = search(members, stored(search_groups(members), "search-groups"))
-    merged = connected_components(links)
+    full = stored(full_sets(docs, company), "full-sets")
+    merged = connected_components(search(full, stored(search_groups(full), "search-groups")))
     named = stored(
         sets.join(merged, sets["set_id"] == merged["node"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")),
