@@ -76,7 +76,7 @@ class Scorer:
         return {f for w in words for f in self.word_features(w)}
 
     def score(self, data: bytes | None) -> float:
-        total = self.base + sum(self.weights[f] for f in self.features(data))
+        total = self.base + sum(self.weights.get(f, 0.0) for f in self.features(data))
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
