@@ -93,8 +93,16 @@ class Words:
 
 
 def frequent_words(counts: DataFrame, known_words: int = KNOWN_WORDS) -> Words:
+    """The words above the least count that keeps them to ``known_words`` at most."""
     total = counts.agg(F.sum("c").alias("tokens"), F.count("*").alias("distinct"), F.sum(F.when(F.col("word") == F.lit(END), F.col("c"))).alias("ends")).first()
-    rows = counts.filter(F.col("word") != F.lit(END)).orderBy(F.desc("c"), "word").limit(known_words).collect()
+    words = counts.filter(F.col("word") != F.lit(END))
+    least, held = 0, 0
+    for r in words.groupBy("c").count().orderBy(F.desc("c")).toLocalIterator():
+        held += r["count"]
+        if held > known_words:
+            least = r["c"]
+            break
+    rows = sorted(words.filter(F.col("c") > least).collect(), key=lambda r: (-r["c"], r["word"]))
     return Words(rows, total["tokens"] or 0, total["distinct"], total["ends"] or 0)
 
 

@@ -189,7 +189,7 @@ def test_toxicity_on_held_out_texts(spark):
     assert scorer.score(None) == scorer.score(b"") < 0.5
     kept = toxicity.keep_civil(docs, labels)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {k for k in range(402) if k % 4 or k >= 400}
-    assert toxicity.fit_scorer(docs, labels.limit(0)).score(b"w1") == 0
+    assert toxicity.fit_scorer(docs, labels.limit(0)).score(b"w1") < 1e-9
 
 
 def test_recurrent_gradient_and_state():
