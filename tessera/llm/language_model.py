@@ -97,7 +97,7 @@ def frequent_words(counts: DataFrame, known_words: int = KNOWN_WORDS) -> Words:
     total = counts.agg(F.sum("c").alias("tokens"), F.count("*").alias("distinct"), F.sum(F.when(F.col("word") == F.lit(END), F.col("c"))).alias("ends")).first()
     words = counts.filter(F.col("word") != F.lit(END))
     least, held = 0, 0
-    for r in words.groupBy("c").count().orderBy(F.desc("c")).toLocalIterator():
+    for r in words.groupBy("c").count().orderBy(F.desc("c")).collect():
         held += r["count"]
         if held > known_words:
             least = r["c"]
