@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.sources import files
 
 WHOLE_NUMBER = r"^-?[0-9]+$"
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def read_dimension_dir(spark: SparkSession, path: str, dir_name: str | None = None) -> DataFrame:
@@ -47,8 +48,8 @@ def merge_dimensions(lines: DataFrame, dirs: Iterable[str] | None = None) -> Dat
     keep = (F.col("line_no") == 1) & F.col("text").isNotNull() & (F.col("text") != "")
     if dirs is not None:
         keep = keep & F.col("dir").isin(list(dirs))
-    texts = lines.withColumn("text", F.trim(F.col("line")))
-    parsed = texts.filter(keep).withColumn("m", F.from_json("text", "map<string,string>"))
+    texts = lines.withColumn("text", F.regexp_replace("line", r"^\s+|\s+$", ""))
+    parsed = texts.filter(keep).withColumn("m", F.when(F.col("text").rlike(r"(?s)^\{.*\}$"), F.from_json("text", "map<string,string>", STRICT_JSON)))
     # The guard repeats the row conditions so that it holds wherever the
     # optimizer chooses to evaluate it.
     checked = parsed.withColumn(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass
 
@@ -57,8 +58,8 @@ def _file_sink(df: DataFrame, paths: StreamPaths, stop_after: int | None = None)
 
 
 def stop_after_commits(query: StreamingQuery, n: int, timeout: float = 300.0) -> StreamingQuery:
-    """Stop a running query once ``n`` portions have been committed."""
-    deadline = time.time() + timeout
+    """Stop a running query once ``n`` portions have been committed; an error if that takes over ``timeout`` seconds."""
+    deadline, done = time.time() + timeout, []
     while time.time() < deadline:
         done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
         if len(done) >= n:
@@ -67,9 +68,20 @@ def stop_after_commits(query: StreamingQuery, n: int, timeout: float = 300.0) ->
             raise query.exception()
         time.sleep(0.2)
     query.stop()
+    if len(done) < n:
+        raise TimeoutError(f"only {len(done)} of {n} portions were committed within {timeout:g} s")
     return query
 
 
+def portion_tag(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """A name for a portion that no other stream's portion has.
+
+    Epochs start at 0 with every new checkpoint, so the checkpoint's own id is
+    part of the name.  A portion that is replayed keeps its name.
+    """
+    return f"{json.loads(files.read_text(spark, f'{checkpoint}/metadata'))['id']}-{epoch:09d}"
+
+
 # Stateless streams --------------------------------------------------------------
 
 def validate_features_stream(
@@ -132,9 +144,12 @@ def column_means_stream(spark: SparkSession, source: DataFrame, out: StreamPaths
     agg = valid.agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col("vec")[k]).alias(f"s{k}") for k in range(width)])
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        target = f"{out.output}/epoch-{epoch:09d}"
-        if files.exists(spark, target):
+        tag = portion_tag(spark, out.checkpoint, epoch)
+        versions = [n for n in files.list_names(spark, out.output) if n.startswith("version-")]
+        if any(n.endswith(tag) for n in versions):
             return
+        latest = max((int(n.split("-")[1]) for n in versions), default=-1)
+        target = f"{out.output}/version-{latest + 1:09d}-{tag}"
         means = batch.filter(F.col("n") > 0).select(
             "n", F.posexplode(F.array(*[F.col(f"s{k}") for k in range(width)])).alias("j", "s")
         ).select(F.col("j").cast("int"), "n", (F.col("s") / F.col("n")).alias("mean"))
@@ -151,7 +166,7 @@ def column_means_stream(spark: SparkSession, source: DataFrame, out: StreamPaths
 
 
 def read_latest_epoch(spark: SparkSession, path: str, schema) -> DataFrame:
-    names = [n for n in files.list_names(spark, path) if n.startswith("epoch-")]
+    names = [n for n in files.list_names(spark, path) if n.startswith("version-")]
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/{max(names)}")
@@ -164,11 +179,12 @@ def feature_upsert_stream(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        target = f"{quarantine_path}/epoch-{epoch:09d}"
+        tag = portion_tag(spark, checkpoint, epoch)
+        target = f"{quarantine_path}/portion-{tag}"
         if not files.exists(spark, target):
             bad = batch.withColumn("reason", dense_reason("vec", width)).filter(F.col("reason").isNotNull())
             files.committed_write(spark, target, lambda p: bad.write.parquet(p))
-        J.upsert_snapshot(spark, batch, table_path, f"epoch-{epoch}", width)
+        J.upsert_snapshot(spark, batch, table_path, tag, width)
         batch.unpersist()
 
     q = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).trigger(availableNow=True).start()
@@ -182,11 +198,12 @@ def cells_merge_stream(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        target = f"{quarantine_path}/epoch-{epoch:09d}"
+        tag = portion_tag(spark, checkpoint, epoch)
+        target = f"{quarantine_path}/portion-{tag}"
         if not files.exists(spark, target):
             bad = batch.withColumn("reason", cell_reason(n_items)).filter(F.col("reason").isNotNull())
             files.committed_write(spark, target, lambda p: bad.write.parquet(p))
-        J.merge_cells(spark, batch, table_path, f"epoch-{epoch}", n_items)
+        J.merge_cells(spark, batch, table_path, tag, n_items)
         batch.unpersist()
 
     q = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).trigger(availableNow=True).start()

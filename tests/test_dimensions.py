@@ -69,3 +69,14 @@ def test_table_form(spark):
     assert {r.name: r.value for r in D.merge_dimensions(lines, ["a"]).collect()} == {"users": 3}
     with pytest.raises(Exception):
         D.merge_dimensions(lines, ["b"]).collect()
+
+
+def test_white_space_of_any_kind_is_trimmed(spark, scratch):
+    p = write_dir(scratch, "d", {"part-0": '\t{"users": 6} \r\n', "part-1": "\t\r\n", "part-2": " \n"})
+    assert dims(spark, p) == {"users": 6}
+
+
+@pytest.mark.parametrize("line", ['{"users": 3} oops', "{'users': 3}", "[1]", '{"users": 3'])
+def test_only_a_whole_json_object_is_accepted(spark, scratch, line):
+    with pytest.raises(Exception, match="JSON object"):
+        dims(spark, write_dir(scratch, "d", {"part-0": line}))

@@ -61,3 +61,22 @@ def test_validation_stream_routes_both_ways(spark, scratch):
     reasons = sorted(r.reason for r in spark.read.parquet(quarantine.output).collect())
     assert reasons == ["null_element", "null_vec", "wrong_length"]
     assert spark.read.parquet(clean.output).count() == 40
+
+
+def test_second_stream_adds_to_the_same_tables(spark, scratch):
+    table, quarantine = f"{scratch}/cells", f"{scratch}/q"
+    for k, rows in enumerate([[(1, 2, 3.0), (5, 99999, 1.0)], [(1, 2, 4.0), (2, 3, 1.0), (6, -1, 1.0)]]):
+        src = f"{scratch}/arrivals-{k}"
+        spark.createDataFrame(rows, "i long, j long, v double").coalesce(1).write.parquet(src)
+        for _ in range(2):
+            SJ.cells_merge_stream(spark, SJ.read_stream(spark, src, TB.USER_CELLS), table, quarantine, f"{scratch}/ck-{k}")
+    assert sorted((r.i, r.j, r.v) for r in J.read_cells_table(spark, table).collect()) == [(1, 2, 7.0), (2, 3, 1.0)]
+    assert sorted(r.i for r in spark.read.parquet(f"{quarantine}/*").collect()) == [5, 6]
+
+
+def test_second_stream_publishes_its_means(spark, scratch):
+    src, out = feature_files(spark, scratch), f"{scratch}/means"
+    for k in range(2):
+        SJ.column_means_stream(spark, SJ.read_stream(spark, src, TB.USER_FEATURES), SJ.StreamPaths(out, f"{scratch}/ck-{k}"), width=2)
+        assert {r.n for r in SJ.read_latest_epoch(spark, out, SJ.MEANS_SCHEMA).collect()} == {40}
+    assert len({n.rsplit("-", 1)[0][18:] for n in SJ.files.list_names(spark, out) if n.startswith("version-")}) == 2
