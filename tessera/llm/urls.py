@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import stored
 from tessera.llm.text import read
 
 RULES = {
@@ -77,7 +78,7 @@ def with_features(judged: DataFrame) -> DataFrame:
     suffixes = lexical.groupBy("suffix").agg(
         F.log1p(F.count("*")).alias("suffix_urls"), ((F.coalesce(F.sum("label"), F.lit(0)) + 1) / (labelled + 2)).alias("suffix_blocked")
     )
-    return lexical.join(suffixes, "suffix")
+    return lexical.join(stored(suffixes, "url-suffixes"), "suffix")  # broadcast by Spark while it is small
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, fit_urls: int = FIT_URLS) -> DataFrame:
