@@ -9,13 +9,20 @@ of entries, which needs no side to fit in memory.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.vectorops import UNROLL_LIMIT
+from tessera.session import work_dir
 
 # Largest weight set (vectors x width) that is inlined into a plan.
 INLINE_WEIGHT_ELEMENTS = 1 << 16
+# Largest number of stored elements in a sparse weight set that travels with the tasks.
+SHIPPED_WEIGHT_ELEMENTS = 1 << 20
 
 
 def _dense_dot(vec: Column, w: list[float]) -> Column:
@@ -100,3 +107,54 @@ def entry_scores(
     return gathered.select("row_id", "m", F.explode(grid).alias("name")).select(
         "row_id", "name", F.coalesce(F.try_element_at("m", F.col("name")), F.lit(0.0)).alias("score")
     )
+
+
+def sparse_scores(
+    rows: DataFrame, weights: DataFrame, size: int, shipped_elements: int = SHIPPED_WEIGHT_ELEMENTS
+) -> DataFrame:
+    """``row_id, name, score`` of sparse rows against sparse weights, as both are stored.
+
+    ``rows`` needs valid ``row_id, idx, vals`` below ``size``, ``weights``
+    valid ``name, idx, vals``.  Only positions stored in both are multiplied,
+    so NaN never meets an absent element.  Zero scores are included, and
+    repeated rows are scored each on its own.  A weight set of more than
+    ``shipped_elements`` stored elements (a name counts as one) is joined instead of shipped.
+    """
+    if (weights.agg(F.sum(F.size("idx") + 1)).first()[0] or 0) > shipped_elements:
+        return _joined_sparse_scores(rows, weights)
+    shipped = [
+        (r.name, np.array(r.idx, np.int64), np.array(r.vals, np.float64)) for r in weights.select("name", "idx", "vals").collect()
+    ]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(size, -1)
+        for batch in batches:
+            n, idx = batch.num_rows, batch.column(1)
+            row = np.repeat(np.arange(n), idx.value_lengths().to_numpy(zero_copy_only=False))
+            at, vals = (c.flatten().to_numpy(zero_copy_only=False) for c in (idx, batch.column(2)))
+            for name, positions, w in shipped:
+                place[positions] = np.arange(len(positions))
+                k = place[at]
+                place[positions] = -1
+                both = k >= 0
+                with np.errstate(all="ignore"):
+                    score = np.bincount(row[both], vals[both] * w[k[both]], n).astype(np.float64)
+                names = pa.array([name] * n, pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column(0), names, pa.array(score)], names=["row_id", "name", "score"])
+
+    return rows.select("row_id", "idx", "vals").mapInArrow(run, "row_id long, name string, score double")
+
+
+def _joined_sparse_scores(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Scores through :func:`entry_scores`, with a written key per row that keeps copies apart."""
+    spark = rows.sparkSession
+    path = work_dir(spark, "keyed-rows")
+    rows.select(F.monotonically_increasing_id().alias("key"), "row_id", "idx", "vals").write.parquet(path)
+    keyed = spark.read.parquet(path)
+    names = [r.name for r in weights.select("name").collect()]
+    stored = F.inline(F.arrays_zip("idx", "vals"))  # zeros too: against infinity they count
+    entries = keyed.select("key", stored).toDF("i", "j", "v")
+    weight_entries = weights.select("name", stored).toDF("name", "j", "w")
+    keys = keyed.select(F.col("key").alias("row_id"))
+    scores = entry_scores(entries, weight_entries, keys, names).withColumnRenamed("row_id", "key")
+    return scores.join(keyed.select("key", "row_id"), "key").select("row_id", "name", "score")

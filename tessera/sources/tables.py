@@ -40,6 +40,16 @@ CLASS_WEIGHTS = T.StructType(
         T.StructField("vec", T.ArrayType(T.DoubleType())),
     ]
 )
+TERM_WEIGHTS = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("size", T.IntegerType()),
+        T.StructField("idx", T.ArrayType(T.IntegerType())),
+        T.StructField("vals", T.ArrayType(T.DoubleType())),
+    ]
+)
 ITEM_GROUPS = USER_CELLS
 DIM_FILES = T.StructType(
     [
@@ -84,6 +94,7 @@ SCHEMAS = {
     "user_features": USER_FEATURES,
     "user_terms": USER_TERMS,
     "class_weights": CLASS_WEIGHTS,
+    "term_weights": TERM_WEIGHTS,
     "item_groups": ITEM_GROUPS,
     "dim_files": DIM_FILES,
     "offset_vectors": OFFSET_VECTORS,

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.validation import dense_valid
+from tessera.functions.validation import dense_valid, sparse_valid
 
 
 @dataclass
@@ -59,9 +59,26 @@ def load_weights(records: DataFrame, width: int = 32, prefix: str = "part-") ->
     )
 
 
+def resolve_sparse_weights(records: DataFrame, size: int = 5000, prefix: str = "part-") -> DataFrame:
+    """As :func:`resolve_weights` for sparse vectors: ``name, size, idx, vals, n_records, valid``."""
+    parts = records.filter(F.col("file").startswith(prefix))
+    last = F.max(F.struct("file", "pos", "size", "idx", "vals")).alias("w")
+    return (
+        parts.groupBy("name")
+        .agg(last, F.count(F.lit(1)).alias("n_records"))
+        .select("name", "w.size", "w.idx", "w.vals", "n_records")
+        .withColumn("valid", sparse_valid(size))
+    )
+
+
 def weight_report(records: DataFrame, width: int = 32, prefix: str = "part-") -> WeightReport:
     """Names overridden by a later record, names rejected for width, side files ignored."""
-    resolved = resolve_weights(records, width, prefix).select("name", "n_records", "valid").collect()
+    return report_names(records, resolve_weights(records, width, prefix), prefix)
+
+
+def report_names(records: DataFrame, resolved: DataFrame, prefix: str = "part-") -> WeightReport:
+    """The report on weight records and the winners that were resolved from them."""
+    resolved = resolved.select("name", "n_records", "valid").collect()
     ignored = [
         r.file
         for r in records.filter(~F.col("file").startswith(prefix)).select("file").distinct().collect()
