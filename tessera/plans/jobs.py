@@ -13,7 +13,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -131,6 +131,22 @@ def subtract_vector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_subtract_vector(spark, data_dir).output
 
 
+# Weights ------------------------------------------------------------------------
+
+def run_load_weights(spark: SparkSession, data_dir: str, report_path: str | None = None) -> JobResult:
+    """The usable named weights, with a JSON report of overridden and rejected names."""
+    data = MatrixData(spark, data_dir)
+    report = asdict(weight_report(data.table("class_weights"), data.width))
+    path = report_path or f"{work_dir(spark, 'weights')}/report.json"
+    files.write_json(spark, path, report)
+    return JobResult(path, data.weights_df().select("name", "file", "pos", "vec"), report)
+
+
+def load_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named weight set: part files only, later record wins, wrong widths rejected."""
+    return run_load_weights(spark, data_dir).output
+
+
 # Dot scores ---------------------------------------------------------------------
 
 SCORE_KEYED = T.StructType(TB.SCORES.fields + [T.StructField("score_key", T.StringType())])
@@ -547,7 +563,11 @@ def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def run_feature_snapshot_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> JobResult:
-    """Merge the loaded feature versions into a snapshot table keyed by row_id."""
+    """Merge the loaded feature versions into a snapshot table keyed by row_id.
+
+    Rows whose latest versions disagree are left out of the snapshot; their
+    ids are written to the folder that the report names as ``conflicts_path``.
+    """
     data = MatrixData(spark, data_dir)
     table_path = _out(spark, table_path, "snapshot-table")
     versions = _features_with_reason(data)
@@ -558,7 +578,9 @@ def run_feature_snapshot_upsert(spark: SparkSession, data_dir: str, table_path:
     src = f"{data_dir.rstrip('/')}/user_features.parquet"
     report = upsert_snapshot(spark, data.table("user_features"), table_path, input_tag(spark, src), data.width)
     state = VersionedTable(spark, table_path, SNAPSHOT_STATE).read()
-    report["conflicts"] = S.conflicts_from_state(state).count()
+    conflicts = work_dir(spark, "snapshot-conflicts")
+    files.committed_write(spark, conflicts, S.conflicts_from_state(state).write.parquet)
+    report |= {"conflicts": spark.read.parquet(conflicts).count(), "conflicts_path": conflicts}
     return JobResult(table_path, read_snapshot(spark, table_path), report)
 
 

@@ -32,6 +32,8 @@ from tessera.plans.inputs import (
     WEIGHTS_SQL,
     MatrixData,
 )
+from tessera.plans.jobs import write_mean_vector
+from tessera.session import work_dir
 from tessera.sources import dimensions as D
 from tessera.sources.vectors import last_vectors
 from tessera.sources.weights import resolve_weights
@@ -97,11 +99,12 @@ def column_means_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Centring ---------------------------------------------------------------------
 
-def center_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows centred on their own column means."""
+def center_snapshot(spark: SparkSession, data_dir: str, mean_dir: str | None = None) -> DataFrame:
+    """Snapshot rows centred on their own column means, which are written as one record keyed 1."""
     data = MatrixData(spark, data_dir)
     snap = data.snapshot()
     n, mean = M.dense_mean_vector(snap, data.width)
+    write_mean_vector(spark, mean, mean_dir or work_dir(spark, "snapshot-mean"), replace=False)
     if n == 0:
         return snap.select("row_id", "vec")
     return subtract_vector(snap, mean).select("row_id", "vec")
@@ -366,12 +369,6 @@ def cells_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Sources ----------------------------------------------------------------------
 
-def weight_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named weight set: part files only, later record wins, wrong widths rejected."""
-    data = MatrixData(spark, data_dir)
-    return data.weights_df().select("name", "file", "pos", "vec")
-
-
 def offset_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per single-vector file, its last record with a validity flag."""
     data = MatrixData(spark, data_dir)

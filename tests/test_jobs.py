@@ -1,11 +1,15 @@
 """Jobs: committed folders, file counts and order, replacement, idempotent merges."""
 
+import json
 import os
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import FEATURES
+from tessera import queries as Q
 from tessera.plans import jobs as J
 from tessera.sources import files
 
@@ -93,3 +97,24 @@ def test_covariance_needs_two_rows(spark, scratch, data_root):
     one.write.parquet(f"{folder}/user_features.parquet")
     with pytest.raises(ValueError, match="at least two"):
         J.run_covariance(spark, folder, f"{scratch}/cov")
+
+
+def test_side_results_are_written(spark, data_root, scratch):
+    loaded = J.run_load_weights(spark, small(data_root), f"{scratch}/report.json")
+    names = {r["name"] for r in loaded.output.collect()}
+    with open(f"{scratch}/report.json") as f:
+        written = json.load(f)
+    assert written == loaded.report and written["overridden"] and not names & set(written["rejected"])
+
+    centred = Q.center_snapshot(spark, small(data_root), f"{scratch}/mean")
+    (mean,) = spark.read.parquet(f"{scratch}/mean").collect()
+    assert mean.row_id == 1 and len(mean.vec) == 32 and centred.count() > 0
+
+
+def test_conflicting_latest_versions_are_listed(spark, scratch):
+    day = datetime(2024, 1, 1)
+    rows = [(1, [1.0] * 32, day), (1, [2.0] * 32, day), (2, [1.0] * 32, day), (2, [1.0] * 32, day)]
+    spark.createDataFrame(rows, FEATURES).write.parquet(f"{scratch}/user_features.parquet")
+    merged = J.run_feature_snapshot_upsert(spark, scratch)
+    assert [r.row_id for r in merged.output.collect()] == [2]
+    assert [r.row_id for r in spark.read.parquet(merged.report["conflicts_path"]).collect()] == [1]
