@@ -38,39 +38,6 @@ def subtract(x: Column | str, y: Column | str) -> Column:
     return F.zip_with(_col(x), _col(y), lambda a, b: a - b)
 
 
-def scale(x: Column | str, c: Column | float) -> Column:
-    """Every element divided by ``c``."""
-    c = c if isinstance(c, Column) else F.lit(float(c))
-    return F.transform(_col(x), lambda a: a / c)
-
-
-def dot(x: Column | str, y: Column | str) -> Column:
-    """Dense dot product ``sum_k x[k] * y[k]``; NaN and infinity propagate."""
-    return F.aggregate(
-        F.zip_with(_col(x), _col(y), lambda a, b: a * b), F.lit(0.0), lambda acc, p: acc + p
-    )
-
-
-def sparse_dot(idx: Column | str, vals: Column | str, w: Column | str) -> Column:
-    """Dot product of a sparse vector with a dense one: ``sum_m vals[m] * w[idx[m]]``."""
-    w = _col(w)
-    return F.aggregate(
-        F.zip_with(_col(idx), _col(vals), lambda j, x: x * F.get(w, j)),
-        F.lit(0.0),
-        lambda acc, p: acc + p,
-    )
-
-
 def slice0(x: Column | str, offset: int, length: int) -> Column:
     """Elements ``offset .. offset + length - 1`` (zero-based)."""
     return F.slice(_col(x), offset + 1, length)
-
-
-def squared_norm(x: Column | str) -> Column:
-    """``sum_k x[k]^2``."""
-    return F.aggregate(_col(x), F.lit(0.0), lambda acc, a: acc + a * a)
-
-
-def sort_sparse(idx: Column | str, vals: Column | str) -> Column:
-    """Sparse pairs ordered by index, as ``ARRAY<STRUCT<idx, vals>>``."""
-    return F.array_sort(F.arrays_zip(_col(idx).alias("idx"), _col(vals).alias("vals")))
