@@ -27,6 +27,7 @@ from tessera.operators import product as P
 from tessera.operators import snapshot as S
 from tessera.operators import transpose as TR
 from tessera.operators.scores import dot_scores
+from tessera.operators.tiles import tile_gram, tile_product
 from tessera.operators.vectorops import subtract_vector
 from tessera.plans.inputs import (
     CELLS_SQL,
@@ -247,7 +248,7 @@ def run_transpose_multiply(spark: SparkSession, data_dir: str, out_dir: str | No
     b = b_rows.select(
         F.col("row_id").alias("i"), F.inline(F.arrays_zip(F.col("idx").alias("j"), F.col("vals").alias("v")))
     ).select("i", F.col("j").cast("long"), "v")
-    out = _write_entries(spark, P.transpose_multiply(spark, a, b), path)
+    out = _write_entries(spark, tile_product(a, b, data.items, data.terms), path)
     report = {
         "shape": (cols_a, cols_b),
         "invalid_cells": int(obs_a.get.get("invalid") or 0),
@@ -282,7 +283,7 @@ def run_gram(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Item × item Gram matrix ``UᵀU`` written as entries."""
     data = MatrixData(spark, data_dir)
     path = _out(spark, out_dir, "gram")
-    return JobResult(path, _write_entries(spark, P.gram(spark, data.cells()), path))
+    return JobResult(path, _write_entries(spark, tile_gram(data.cells(), data.items), path))
 
 
 def gram_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ from tessera.operators import layout as L
 from tessera.operators import means as M
 from tessera.operators import product as P
 from tessera.operators import transpose as TR
+from tessera.operators.cells import valid_records
 from tessera.operators.scores import dot_scores, entry_scores
+from tessera.operators.tiles import tile_gram, tile_product
 from tessera.operators.vectorops import add_vector, narrow_row_key, select_columns, subtract_vector
 from tessera.plans.inputs import (
     CELLS_SQL,
@@ -69,7 +71,7 @@ def score_users_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MatrixData(spark, data_dir)
     cells = data.cells()
     groups = data.groups().select(F.col("j").alias("name"), F.col("i").alias("j"), F.col("v").alias("w"))
-    users = cells.select(F.col("i").alias("row_id")).distinct()
+    users = valid_records(data.table("user_cells"), data.items).select(F.col("i").alias("row_id")).distinct()
     out = entry_scores(cells, groups, users, list(range(GROUPS)), name_type="bigint")
     return out.select("row_id", F.col("name").alias("grp"), "score")
 
@@ -198,10 +200,16 @@ def _dense_entries_all(rows: DataFrame) -> DataFrame:
     )
 
 
+def _stored_entries(rows: DataFrame) -> DataFrame:
+    """Every stored value of sparse rows as entries, zeros included."""
+    pairs = F.arrays_zip(F.col("idx").alias("j"), F.col("vals").alias("v"))
+    return rows.select(F.col("row_id").alias("i"), F.inline(pairs)).select("i", F.col("j").cast("long"), "v")
+
+
 def transpose_multiply_features_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """``Xᵀ·U``: per feature and item, the feature-weighted total over users."""
     data = MatrixData(spark, data_dir)
-    out = P.transpose_multiply(spark, _dense_entries_all(data.snapshot()), data.cells())
+    out = tile_product(_dense_entries_all(data.snapshot()), data.cells(), data.width, data.items)
     return out.select(F.col("i").cast("int").alias("i"), "j", "v")
 
 
@@ -214,27 +222,18 @@ def gram_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def gram_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term × term co-occurrence: the Gram matrix of the deduplicated term rows."""
     data = MatrixData(spark, data_dir)
-    entries = data.valid_terms(dedup=True).select(
-        F.col("row_id").alias("i"), F.inline(F.arrays_zip(F.col("idx").alias("j"), F.col("vals").alias("v")))
-    ).select("i", F.col("j").cast("long"), "v")
-    return P.gram(spark, entries)
+    return tile_gram(_stored_entries(data.valid_terms(dedup=True)), data.terms)
 
 
 def _user_group_totals(spark: SparkSession, data: MatrixData, finite_only: bool) -> DataFrame:
     """``M = U·G`` as entries ``i, j, v`` (users × groups), zero sums kept."""
-    cells = data.cells(finite_only=finite_only)
-    return P.transpose_multiply(
-        spark,
-        cells.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"),
-        data.groups(),
-        keep_zeros=True,
-    )
+    return P.multiply(spark, data.cells(finite_only=finite_only), data.groups(), keep_zeros=True)
 
 
 def group_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group × group Gram matrix of the user-group totals ``M = U·G``."""
     data = MatrixData(spark, data_dir)
-    return P.gram(spark, _user_group_totals(spark, data, False))
+    return tile_gram(_user_group_totals(spark, data, False), GROUPS)
 
 
 def _centred_cross_product(
@@ -296,35 +295,30 @@ def _centred_cross_product(
 def covariance_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item × item sample covariance of the user-item matrix over all declared users."""
     data = MatrixData(spark, data_dir)
-    cells = data.cells(finite_only=True).persist()
-    n_items = data.items
-    sums = M.vector_from_sums(M.entry_column_sums(cells), n_items, 1.0)
-    g = P.gram(spark, cells, keep_zeros=True)
+    records = valid_records(data.table("user_cells"), data.items, finite_only=True)
+    sums = M.vector_from_sums(M.entry_column_sums(records), data.items, 1.0)
+    g = tile_gram(data.cells(finite_only=True), data.items)
     return _centred_cross_product(spark, g, sums, data.n_users, dense_all=False)
 
 
 def covariance_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term × term sample covariance of the deduplicated valid term rows."""
     data = MatrixData(spark, data_dir)
-    rows = data.valid_terms(dedup=True).persist()
-    n = rows.count()
-    entries = rows.select(
-        F.col("row_id").alias("i"), F.inline(F.arrays_zip(F.col("idx").alias("j"), F.col("vals").alias("v")))
-    ).select("i", F.col("j").cast("long"), "v")
+    rows = data.valid_terms(dedup=True)
+    entries = _stored_entries(rows)
     sums = M.vector_from_sums(M.entry_column_sums(entries), data.terms, 1.0)
-    g = P.gram(spark, entries, keep_zeros=True)
-    return _centred_cross_product(spark, g, sums, n, dense_all=False)
+    return _centred_cross_product(spark, tile_gram(entries, data.terms), sums, rows.count(), dense_all=False)
 
 
 def group_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariance across all declared users of their item-group totals (50 × 50)."""
     data = MatrixData(spark, data_dir)
-    m = _user_group_totals(spark, data, True).persist()
-    sums = M.vector_from_sums(M.entry_column_sums(m), GROUPS, 1.0)
-    g = P.gram(spark, m, keep_zeros=True)
-    return _centred_cross_product(spark, g, sums, data.n_users, dense_all=True).select(
-        "i", "j", "v"
-    )
+    totals = _user_group_totals(spark, data, True)
+    records = valid_records(data.table("user_cells"), data.items, finite_only=True)
+    item_sums = M.entry_column_sums(records).select(F.lit(0).alias("i"), "j", F.col("s").alias("v"))
+    group_sums = P.multiply(spark, item_sums, data.groups()).select("j", F.col("v").alias("s"))
+    sums = M.vector_from_sums(group_sums, GROUPS, 1.0)
+    return _centred_cross_product(spark, tile_gram(totals, GROUPS), sums, data.n_users, dense_all=True)
 
 
 # Validation -------------------------------------------------------------------

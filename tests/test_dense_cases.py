@@ -7,6 +7,7 @@ from tessera.operators import means as M
 from tessera.operators import product as P
 from tessera.operators import transpose as TR
 from tessera.operators.scores import dot_scores
+from tessera.operators.tiles import tile_gram
 from tessera.operators.vectorops import add_vector, narrow_row_key, select_columns, subtract_vector
 
 from helpers import dense, entries_of, to_matrix
@@ -90,7 +91,7 @@ def test_multiply(spark):
 
 
 def test_gram_and_dense_gram(spark):
-    assert np.array_equal(to_matrix(P.gram(spark, entries_of(spark, A)), (2, 2)), [[35, 59], [59, 101]])
+    assert np.array_equal(to_matrix(tile_gram(entries_of(spark, A), 2), (2, 2)), [[35, 59], [59, 101]])
     assert np.array_equal(P.dense_gram_matrix(dense(spark, A), 2), [[35, 59], [59, 101]])
 
 

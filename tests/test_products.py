@@ -1,5 +1,7 @@
 """Products against NumPy, with and without hot-key salting, and plan shapes."""
 
+import math
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,9 +9,10 @@ from hypothesis import strategies as st
 
 from tessera.operators import product as P
 from tessera.operators.scores import dot_scores, entry_scores
+from tessera.operators.tiles import TILE_CELLS, tile_gram, tile_product
 from tessera.operators.vectorops import subtract_vector
 
-from helpers import dense, entries_of, to_matrix
+from helpers import ENTRIES, dense, entries_of, to_matrix
 
 
 def skewed(seed, n=30, d=12):
@@ -27,10 +30,49 @@ def test_salted_product_equals_plain(spark):
     assert np.array_equal(plain, a.T @ b) and np.array_equal(salted, a.T @ b)
 
 
-def test_salted_gram_is_symmetric_and_exact(spark):
-    a = skewed(3)
-    g = to_matrix(P.gram(spark, entries_of(spark, a), pair_limit=5), (12, 12))
-    assert np.array_equal(g, a.T @ a)
+@pytest.mark.parametrize("cells", [TILE_CELLS, 25, 1])
+def test_tiles_of_any_size_give_the_exact_product(spark, cells):
+    a, b = skewed(3), skewed(4, d=9)
+    ea, eb = entries_of(spark, a), entries_of(spark, b)
+    assert np.array_equal(to_matrix(tile_gram(ea, 12, cells), (12, 12)), a.T @ a)
+    assert np.array_equal(to_matrix(tile_product(ea, eb, 12, 9, cells), (12, 9)), a.T @ b)
+
+
+def test_tiles_multiply_stored_entries_only(spark):
+    """NaN and infinity reach the cells that their row stores, a stored 0 included; exact zeros are left out."""
+    cells = [(0, 0, math.nan), (0, 1, 2.0), (1, 1, 3.0), (1, 2, 1.0), (2, 1, -3.0), (2, 2, 1.0), (3, 3, math.inf), (3, 4, 0.0)]
+    repeated = [(4, 5, 1.0), (4, 5, 2.0), (None, 5, 9.0)]
+    found = {(r.i, r.j): r.v for r in tile_gram(spark.createDataFrame(cells + repeated, ENTRIES), 6, 4).collect()}
+    undefined = {cell for cell, v in found.items() if math.isnan(v)}
+    assert undefined == {(0, 0), (0, 1), (1, 0), (3, 4), (4, 3)}
+    assert {c: v for c, v in found.items() if c not in undefined} == {(1, 1): 22.0, (2, 2): 2.0, (3, 3): math.inf, (5, 5): 9.0}
+
+
+def test_tiles_take_a_row_longer_than_an_arrow_batch(spark):
+    a = skewed(8, n=5, d=3000)
+    entries = entries_of(spark, a)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        sums = tile_gram(entries, 3000).groupBy("i").agg({"v": "sum", "*": "count"}).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    gram = a.T @ a
+    assert {r["i"]: (r["sum(v)"], r["count(1)"]) for r in sums} == {
+        k: (row.sum(), np.count_nonzero(row)) for k, row in enumerate(gram) if row.any()
+    }
+
+
+def test_tiles_without_entries_and_with_a_column_outside(spark):
+    assert tile_gram(spark.createDataFrame([], ENTRIES), 4).count() == 0
+    with pytest.raises(Exception, match="column outside 0 to 3: 4"):
+        tile_gram(spark.createDataFrame([(0, 4, 1.0)], ENTRIES), 4).collect()
+
+
+@pytest.mark.parametrize("limit", [P.BROADCAST_ENTRIES, 0])
+def test_multiply_joins_a_small_or_large_right_operand(spark, limit):
+    a, b = skewed(9, n=8, d=12), skewed(10, n=12, d=5)
+    product = P.multiply(spark, entries_of(spark, a), entries_of(spark, b), broadcast_entries=limit)
+    assert np.array_equal(to_matrix(product, (8, 5)), a @ b)
 
 
 @pytest.mark.parametrize("ratio", [0, 10**9])
@@ -41,7 +83,7 @@ def test_combined_and_prepartitioned_sums_agree(spark, monkeypatch, ratio):
     ea, eb = entries_of(spark, a), entries_of(spark, b)
     for limit in (P.PAIR_LIMIT, 10):
         assert np.array_equal(to_matrix(P.transpose_multiply(spark, ea, eb, pair_limit=limit), (12, 9)), a.T @ b)
-        assert np.array_equal(to_matrix(P.gram(spark, ea, pair_limit=limit), (12, 12)), a.T @ a)
+        assert np.array_equal(to_matrix(P.transpose_multiply(spark, ea, ea, pair_limit=limit), (12, 12)), a.T @ a)
 
 
 def test_term_sum_plan_follows_terms_per_cell(spark, monkeypatch):
@@ -49,9 +91,9 @@ def test_term_sum_plan_follows_terms_per_cell(spark, monkeypatch):
     a = skewed(7)
     e = entries_of(spark, a)
     monkeypatch.setattr(P, "COMBINE_RATIO", 10**9)
-    pre = _plan(P.gram(spark, e))
+    pre = _plan(P.transpose_multiply(spark, e, e))
     monkeypatch.setattr(P, "COMBINE_RATIO", 0)
-    comb = _plan(P.gram(spark, e))
+    comb = _plan(P.transpose_multiply(spark, e, e))
     below = lambda plan: plan.split("Exchange hashpartitioning(x", 1)[1]
     assert "partial_sum" not in below(pre)
     assert "partial_sum" in below(comb)
@@ -69,8 +111,8 @@ def test_transpose_laws(spark, seed):
 def test_partitioning_does_not_change_gram(spark):
     a = skewed(4)
     e = entries_of(spark, a)
-    g1 = to_matrix(P.gram(spark, e.repartition(1)), (12, 12))
-    g7 = to_matrix(P.gram(spark, e.repartition(7)), (12, 12))
+    g1 = to_matrix(tile_gram(e.repartition(1), 12), (12, 12))
+    g7 = to_matrix(tile_gram(e.repartition(7), 12), (12, 12))
     assert np.array_equal(g1, g7)
 
 
