@@ -27,6 +27,12 @@ def dense_valid(vec: str = "vec", width: int = 32) -> Column:
     return v.isNotNull() & (F.size(v) == width) & ~F.exists(v, lambda x: x.isNull())
 
 
+def if_width(vec: Column, width: int, result: Column, result_type: str) -> Column:
+    """``result`` where ``vec`` is null or has ``width`` elements; any other row fails the query."""
+    message = F.concat(F.lit(f"expected {width} elements, found "), F.size(vec).cast("string"))
+    return F.when(vec.isNull() | (F.size(vec) == width), result).otherwise(F.raise_error(message).cast(result_type))
+
+
 def dense_finite(vec: str = "vec") -> Column:
     """True when every element is finite (no NaN, no infinity)."""
     return F.forall(

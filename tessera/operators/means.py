@@ -12,19 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.validation import if_width
+
 # Widths up to this use one aggregate expression per column.
 WIDE_AGG_LIMIT = 512
 
 
 def dense_sums(rows: DataFrame, width: int, vec: str = "vec") -> DataFrame:
-    """One row ``n, sums`` over dense rows of a known width (validated beforehand)."""
+    """One row ``n, sums`` over dense rows; a row of another width is an error."""
     if width <= WIDE_AGG_LIMIT:
         aggs = [F.sum(F.col(vec)[k]).alias(f"s{k}") for k in range(width)]
-        return rows.agg(F.count(F.lit(1)).alias("n"), *aggs).select(
+        return rows.agg(F.count(if_width(F.col(vec), width, F.lit(1), "int")).alias("n"), *aggs).select(
             "n", F.array(*[F.col(f"s{k}") for k in range(width)]).alias("sums")
         )
     per_col = (
-        rows.select(F.posexplode(vec).alias("j", "x"))
+        rows.select(F.posexplode(if_width(F.col(vec), width, F.col(vec), "array<double>")).alias("j", "x"))
         .groupBy("j")
         .agg(F.sum("x").alias("s"), F.count(F.lit(1)).alias("c"))
     )

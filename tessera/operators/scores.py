@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.validation import if_width
 from tessera.operators.vectorops import UNROLL_LIMIT
 from tessera.session import work_dir
 
@@ -55,6 +56,7 @@ def dot_scores(
     """``row_id, name, score`` for every row and weight, zero scores included.
 
     ``weights`` comes from :func:`collect_weights`; an empty set gives no rows.
+    A row of another width than the weights is an error.
     """
     keep = keep or []
     if not weights:
@@ -66,7 +68,8 @@ def dot_scores(
     pairs = F.array(
         *[F.struct(F.lit(name).alias("name"), _dense_dot(v, w).alias("score")) for name, w in weights]
     )
-    return rows.select(F.col(key), *[F.col(c) for c in keep], F.inline(pairs))
+    checked = if_width(v, len(weights[0][1]), pairs, "array<struct<name:string,score:double>>")
+    return rows.select(F.col(key), *[F.col(c) for c in keep], F.inline(checked))
 
 
 def entry_scores(

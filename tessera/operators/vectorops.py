@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import vectors as V
+from tessera.functions.validation import if_width
 
 # Widths up to this are unrolled into per-element expressions.
 UNROLL_LIMIT = 256
@@ -24,7 +25,7 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def combine_with_vector(vec: Column, values: Sequence[float], op: str) -> Column:
-    """``vec (op) values`` element-wise, ``op`` being ``"-"`` or ``"+"``."""
+    """``vec (op) values`` element-wise, ``op`` being ``"-"`` or ``"+"``; fails on another width."""
     if op not in "+-":
         raise ValueError(op)
     if len(values) <= UNROLL_LIMIT:
@@ -32,15 +33,17 @@ def combine_with_vector(vec: Column, values: Sequence[float], op: str) -> Column
             (vec[k] - F.lit(float(x))) if op == "-" else (vec[k] + F.lit(float(x)))
             for k, x in enumerate(values)
         ]
-        return F.array(*elems) if elems else F.array().cast("array<double>")
-    lit = V.vector_literal(values)
-    return V.subtract(vec, lit) if op == "-" else V.add(vec, lit)
+        combined = F.array(*elems) if elems else F.array().cast("array<double>")
+    else:
+        lit = V.vector_literal(values)
+        combined = V.subtract(vec, lit) if op == "-" else V.add(vec, lit)
+    return if_width(vec, len(values), combined, "array<double>")
 
 
 def subtract_vector(rows: DataFrame, values: Sequence[float], vec: str = "vec") -> DataFrame:
     """Every row's vector minus ``values``; other columns pass through.
 
-    Rows must already have ``len(values)`` elements.
+    A row that does not have ``len(values)`` elements is an error.
     """
     return rows.withColumn(vec, combine_with_vector(F.col(vec), values, "-"))
 

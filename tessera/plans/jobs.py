@@ -224,12 +224,21 @@ def _write_entries(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(TB.ENTRIES).parquet(path)
 
 
-def run_transpose_multiply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
-    """``UᵀT``: item × term totals over users, after checking both row counts agree."""
+def run_transpose_multiply(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cells_shape: tuple[int | None, int | None] = (None, None),
+    terms_shape: tuple[int | None, int | None] = (None, None),
+) -> JobResult:
+    """``UᵀT``: item × term totals over users, after checking both row counts agree.
+
+    Either operand's shape may be given; what is left out comes from the
+    dimension files.  Data outside its declared columns is an error.
+    """
     data = MatrixData(spark, data_dir)
-    dims = data.dims("dims")
-    rows_a, cols_a = dims["users"], dims["items"]
-    rows_b, cols_b = dims["users"], dims["terms"]
+    rows_a, cols_a = resolve_dims(data, ("dims",), ("users", "items"), cells_shape)
+    rows_b, cols_b = resolve_dims(data, ("dims",), ("users", "terms"), terms_shape)
     if rows_a != rows_b:
         raise ValueError(f"row counts differ: {rows_a} and {rows_b}")
     path = _out(spark, out_dir, "transpose-multiply")
@@ -248,7 +257,7 @@ def run_transpose_multiply(spark: SparkSession, data_dir: str, out_dir: str | No
     b = b_rows.select(
         F.col("row_id").alias("i"), F.inline(F.arrays_zip(F.col("idx").alias("j"), F.col("vals").alias("v")))
     ).select("i", F.col("j").cast("long"), "v")
-    out = _write_entries(spark, tile_product(a, b, data.items, data.terms), path)
+    out = _write_entries(spark, tile_product(a, b, cols_a, cols_b), path)
     report = {
         "shape": (cols_a, cols_b),
         "invalid_cells": int(obs_a.get.get("invalid") or 0),
@@ -262,16 +271,26 @@ def transpose_multiply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_transpose_multiply(spark, data_dir).output
 
 
-def run_multiply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
-    """``U·G``: each user's total per item group, after checking the inner dimensions."""
+def run_multiply(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cells_shape: tuple[int | None, int | None] = (None, None),
+    groups_shape: tuple[int | None, int | None] = (None, None),
+) -> JobResult:
+    """``U·G``: each user's total per item group, after checking the inner dimensions.
+
+    Either operand's shape may be given; what is left out comes from the
+    dimension files.
+    """
     data = MatrixData(spark, data_dir)
-    dims = data.dims("dims")
-    cols_a, rows_b = dims["items"], dims["items"]
+    rows_a, cols_a = resolve_dims(data, ("dims",), ("users", "items"), cells_shape)
+    rows_b, cols_b = resolve_dims(data, ("dims",), ("items", "groups"), groups_shape)
     if cols_a != rows_b:
         raise ValueError(f"inner dimensions differ: {cols_a} and {rows_b}")
     path = _out(spark, out_dir, "multiply")
     out = _write_entries(spark, P.multiply(spark, data.cells(), data.groups()), path)
-    return JobResult(path, out, {"shape": (dims["users"], dims["groups"])})
+    return JobResult(path, out, {"shape": (rows_a, cols_b)})
 
 
 def multiply_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,12 +552,11 @@ CELL_TABLE = T.StructType(TB.ENTRIES.fields + [T.StructField("n_records", T.Long
 
 
 def input_tag(spark: SparkSession, path: str) -> str:
-    """A tag naming an input by path, size and modification time."""
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getContentSummary(fs_path)
-    mtime = fs.getFileStatus(fs_path).getModificationTime()
-    return f"{path}@{st.getLength()}:{mtime}"
+    """A tag naming an input by its path and the names, sizes and times of its files."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files_hash = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    found = listed.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"), files_hash.alias("hash")).first()
+    return f"{path}@{found.n}:{found.size}:{found.hash}"
 
 
 def upsert_snapshot(spark: SparkSession, versions: DataFrame, table_path: str, tag: str, width: int = 32) -> dict:

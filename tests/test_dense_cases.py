@@ -105,3 +105,12 @@ def test_projection_of_centred_rows(spark):
     got = {(r.row_id, r.name): r.score for r in dot_scores(centred, W).collect()}
     assert [got[(k, "a")] for k in range(3)] == [-2, 0, 2]
     assert [got[(k, "b_2")] for k in range(3)] == [2, 1, -3]
+
+
+@pytest.mark.parametrize("width", [2, 300])
+def test_rows_of_another_width_fail(spark, width):
+    rows = dense(spark, [[1.0] * width, [1.0] * (width + 1)])
+    vector = [0.5] * width
+    for result in (subtract_vector(rows, vector), dot_scores(rows, [("a", vector)]), M.dense_sums(rows, width)):
+        with pytest.raises(Exception, match=f"expected {width} elements, found {width + 1}"):
+            result.collect()

@@ -118,3 +118,23 @@ def test_conflicting_latest_versions_are_listed(spark, scratch):
     merged = J.run_feature_snapshot_upsert(spark, scratch)
     assert [r.row_id for r in merged.output.collect()] == [2]
     assert [r.row_id for r in spark.read.parquet(merged.report["conflicts_path"]).collect()] == [1]
+
+
+def test_products_refuse_shapes_that_do_not_fit(spark, data_root, scratch):
+    with pytest.raises(ValueError, match="row counts differ: 170 and 171"):
+        J.run_transpose_multiply(spark, small(data_root), f"{scratch}/a", terms_shape=(171, None))
+    with pytest.raises(ValueError, match="inner dimensions differ: 9999 and 10000"):
+        J.run_multiply(spark, small(data_root), f"{scratch}/b", cells_shape=(None, 9999))
+    with pytest.raises(Exception, match="column outside 0 to 99"):
+        J.run_transpose_multiply(spark, small(data_root), f"{scratch}/c", terms_shape=(None, 100))
+    assert not os.listdir(scratch)
+
+
+def test_input_tag_follows_the_files_and_not_the_folder_time(spark, scratch):
+    table = f"{scratch}/table"
+    spark.range(3).write.parquet(table)
+    tag = J.input_tag(spark, table)
+    os.utime(table, (1, 1))
+    assert J.input_tag(spark, table) == tag
+    spark.range(3).write.mode("append").parquet(table)
+    assert J.input_tag(spark, table) != tag
