@@ -1,9 +1,10 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
-Word counts come from all training documents.  The most frequent words form
-the recurrent model's vocabulary; every other word costs the model's
-probability of a word outside it, times that word's share among those by its
-count, so any text gets a proper probability.
+Word counts come from all training documents.  The most frequent words have a
+token of their own in the recurrent model, the more the larger the corpus.  All
+others share tokens by a hash: such a word costs the model's probability of the
+shared token, times the word's share in it by its count, so any text gets a
+proper probability.  The model reads and predicts every word.
 
 Training covers every training document once, in two rounds.  In each round
 every task starts from the same weights and learns from its own documents;
@@ -21,6 +22,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from math import log, log10
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -35,12 +37,13 @@ from tessera.llm.text import fold, lower_words, read, text_bytes
 
 END = b"\n"  # never a word, as words hold no white space
 KNOWN_WORDS = 200_000
+SHARED_PART = 4  # one in so many classes holds shared tokens
 BUFFER_TOKENS = 4_000_000
 CHUNK = 4096
 MODEL = "chunk int, share int, tokens long, weights array<float>"
 SCORED = (
     "row long, doc_id long, held_out boolean, n_tokens long, n_known long, known_log double, "
-    "model_log double, n_outside long, outside_log double, word binary, times long"
+    "model_log double, outside_log double, word binary, times long"
 )
 
 
@@ -67,43 +70,54 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class Words:
-    """The most frequent words with their counts; the first ones are the model's vocabulary."""
+    """The most frequent words with their counts; the first ones have a token each.
 
-    def __init__(self, rows: list, tokens: int, distinct: int, ends: int):
+    ``masses`` has the count plus one half, summed over all words of each shared token's hash.
+    """
+
+    def __init__(self, rows: list, tokens: int, distinct: int, ends: int, side: int, masses: np.ndarray):
         self.rank = {bytes(r["word"]): k for k, r in enumerate(rows)}
         counts = np.array([r["c"] for r in rows], np.float64)
         self.logs = np.log10(counts + 0.5)
-        self.in_model = min(len(rows), recurrent.VOCABULARY - 1)
-        self.ends = ends
-        inside = counts[: self.in_model]
-        self.frequency = np.zeros(recurrent.VOCABULARY)
-        self.frequency[0], self.frequency[1 : 1 + len(inside)] = ends, inside
-        self.outside = tokens - ends - inside.sum()
+        self.shared = len(masses)
+        self.first_shared = side * side - self.shared
+        self.in_model = min(len(rows), self.first_shared - 1)
+        self.tokens, self.ends = tokens, ends
         self.base_log = log10(tokens + 0.5 * (distinct + 1))
-        self.outside_log = log10(self.outside + 0.5 * max(1, distinct - len(inside)))
+        inside = counts[: self.in_model]
+        own = [crc32(r["word"]) % self.shared for r in rows[: self.in_model]]
+        masses = masses - np.bincount(np.array(own, np.int64), inside + 0.5, self.shared)
+        self.shared_logs = np.log10(masses + 0.5)  # one half for words never seen
+        self.frequency = np.zeros(side * side)
+        self.frequency[0], self.frequency[1 : 1 + len(inside)], self.frequency[self.first_shared :] = ends, inside, masses
 
     def ranks(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter((self.rank.get(w, -1) for w in words), np.int64, len(words))
 
-    def steps(self, ranks: np.ndarray) -> np.ndarray:
-        """The document as the model reads it: tokens, and the outside words before each."""
-        at = np.append(np.flatnonzero((ranks >= 0) & (ranks < self.in_model)), len(ranks))
-        tokens = np.append(ranks[at[:-1]] + 1, recurrent.END)
-        return np.vstack([tokens, np.diff(at, prepend=-1) - 1]).astype(np.int32)
+    def steps(self, words: list[bytes], ranks: np.ndarray) -> np.ndarray:
+        """The document as the model reads it: a token for every word, and the end."""
+        tokens = np.append(ranks + 1, recurrent.END).astype(np.int32)
+        outside = np.flatnonzero((ranks < 0) | (ranks >= self.in_model))
+        tokens[outside] = [self.first_shared + crc32(words[k]) % self.shared for k in outside.tolist()]
+        return tokens
 
 
 def frequent_words(counts: DataFrame, known_words: int = KNOWN_WORDS) -> Words:
-    """The words above the least count that keeps them to ``known_words`` at most."""
+    """The words above the least count that keeps them to ``known_words`` at most, or to the model's grid if that is larger."""
     total = counts.agg(F.sum("c").alias("tokens"), F.count("*").alias("distinct"), F.sum(F.when(F.col("word") == F.lit(END), F.col("c"))).alias("ends")).first()
+    side = recurrent.grid_side(total["tokens"] or 0)
     words = counts.filter(F.col("word") != F.lit(END))
     least, held = 0, 0
     for r in words.groupBy("c").count().orderBy(F.desc("c")).collect():
         held += r["count"]
-        if held > known_words:
+        if held > max(known_words, side * side):
             least = r["c"]
             break
     rows = sorted(words.filter(F.col("c") > least).collect(), key=lambda r: (-r["c"], r["word"]))
-    return Words(rows, total["tokens"] or 0, total["distinct"], total["ends"] or 0)
+    masses = np.zeros(side * (side // SHARED_PART))
+    for r in words.groupBy((F.crc32("word") % len(masses)).alias("at")).agg(F.sum(F.col("c") + 0.5).alias("mass")).collect():
+        masses[r["at"]] = r["mass"]
+    return Words(rows, total["tokens"] or 0, total["distinct"], total["ends"] or 0, side, masses)
 
 
 def averaged(models: DataFrame, keys: list[str]) -> DataFrame:
@@ -121,8 +135,9 @@ def learn(docs: DataFrame, words: Words, weights: np.ndarray) -> np.ndarray:
         trainer, held, size = recurrent.Trainer(weights), [], 0
         for batch in batches:
             for data in batch.column(0).to_pylist():
-                held.append(words.steps(words.ranks(lower_words(data))))
-                size += held[-1].shape[1]
+                split = lower_words(data)
+                held.append(words.steps(split, words.ranks(split)))
+                size += len(held[-1])
                 if size > BUFFER_TOKENS:
                     recurrent.run_documents(trainer.weights, held, trainer)
                     held, size = [], 0
@@ -139,8 +154,8 @@ def learn(docs: DataFrame, words: Words, weights: np.ndarray) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(columns, names=["chunk", "share", "tokens", "weights"])
 
     models = docs.select(text_bytes().alias("text")).mapInArrow(run, MODEL)
-    rows = averaged(averaged(models, ["chunk", "share"]), ["chunk"]).orderBy("chunk").collect()
-    return np.concatenate([np.array(r["weights"], np.float32) for r in rows]) if rows else weights
+    rows = averaged(averaged(models, ["chunk", "share"]), ["chunk"]).orderBy("chunk").toArrow()
+    return rows["weights"].combine_chunks().flatten().to_numpy() if len(rows) else weights
 
 
 def score_documents(docs: DataFrame, words: Words, weights: np.ndarray) -> DataFrame:
@@ -148,7 +163,7 @@ def score_documents(docs: DataFrame, words: Words, weights: np.ndarray) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 2, pa.int64(), pa.float64(), pa.binary(), pa.int64()]
+        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 3, pa.binary(), pa.int64()]
         names = [c.split()[0] for c in SCORED.split(", ")]
         documents: list[tuple] = []
         steps: list[np.ndarray] = []
@@ -160,7 +175,7 @@ def score_documents(docs: DataFrame, words: Words, weights: np.ndarray) -> DataF
 
         def scored() -> pa.RecordBatch:
             logs = recurrent.run_documents(weights, steps) / log(10)
-            fields = ["row", "doc_id", "held_out", "n_tokens", "n_known", "known_log", "n_outside", "outside_log"]
+            fields = ["row", "doc_id", "held_out", "n_tokens", "n_known", "known_log", "outside_log"]
             return table(dict(zip(fields, zip(*documents), strict=True)) | {"model_log": logs})
 
         for batch in batches:
@@ -171,11 +186,11 @@ def score_documents(docs: DataFrame, words: Words, weights: np.ndarray) -> DataF
                 ranks = words.ranks(split)
                 known = ranks[ranks >= 0]
                 logs = words.logs[known]
-                outside = logs[known >= words.in_model].sum()
-                n_outside = len(ranks) - int(np.count_nonzero(known < words.in_model))
-                documents.append((row, doc_id, held_out, len(split) + 1, len(known) + (words.ends > 0), logs.sum() + log10(words.ends + 0.5), n_outside, outside))
-                steps.append(words.steps(ranks))
-                size += steps[-1].shape[1]
+                steps.append(words.steps(split, ranks))
+                shared = steps[-1][steps[-1] >= words.first_shared] - words.first_shared
+                outside = logs[known >= words.in_model].sum() - words.shared_logs[shared].sum()
+                documents.append((row, doc_id, held_out, len(split) + 1, len(known) + (words.ends > 0), logs.sum() + log10(words.ends + 0.5), outside))
+                size += len(steps[-1])
                 times = Counter(split[k] for k in np.flatnonzero(ranks < 0).tolist())
                 rare["row"] += [row] * len(times)
                 rare["word"] += times.keys()
@@ -200,7 +215,7 @@ def likelihoods(docs: DataFrame) -> DataFrame:
     part = F.coalesce(fold("doc_id", 5), F.lit(0))
     counts = stored(count_words(docs.filter(part != 1)), "word-counts")
     words = frequent_words(counts)
-    weights = recurrent.first_weights(words.frequency, words.outside)
+    weights = recurrent.first_weights(words.frequency)
     weights = learn(docs.filter(part == 2), words, weights)
     weights = learn(docs.filter(part.isin(0, 3, 4)), words, weights)
     rows = stored(score_documents(docs, words, weights), "scored-documents")
@@ -215,9 +230,9 @@ def likelihoods(docs: DataFrame) -> DataFrame:
         "held_out",
         "n_tokens",
         (F.col("n_known") + rare_known).alias("n_known"),
-        F.lit(int(words.outside + words.frequency.sum())).cast("long").alias("train_tokens"),
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
         (F.col("known_log") + rare_log - F.col("n_tokens") * words.base_log).alias("base_score"),
-        (F.col("model_log") + F.col("outside_log") + rare_log - F.col("n_outside") * words.outside_log).alias("score"),
+        (F.col("model_log") + F.col("outside_log") + rare_log).alias("score"),
     )
 
 

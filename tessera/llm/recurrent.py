@@ -1,11 +1,9 @@
 """A gated recurrent language model in NumPy.
 
-The vocabulary is a grid of classes and members: a token's probability is that
-of its class times that of the member within the class, so each softmax stays
-narrow.  All words outside the vocabulary are one further class.  Reading one
-of them leaves the state as it is, so a run of them costs no steps: a document
-is an array of two rows, its vocabulary tokens and how many outside words
-stand before each.
+The vocabulary is a square grid of classes and members: a token's probability
+is that of its class times that of the member within the class, so each softmax
+stays narrow.  The grid grows with the corpus.  A document is an array of
+tokens; every one of them is predicted and moves the state.
 
 Documents run side by side in lanes, one after another; the state carries on
 from window to window and starts at zero with each document.  Gradients are
@@ -15,89 +13,99 @@ cut at the window's edge.
 from __future__ import annotations
 
 import heapq
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 
-HIDDEN, CLASSES, MEMBERS, WINDOW, LANES = 16, 32, 32, 16, 512
-VOCABULARY = CLASSES * MEMBERS
+HIDDEN, WINDOW, LANES = 16, 16, 512
+STEP_TOKENS = LANES * WINDOW // 2
+LEAST_SIDE = 32
 END = 0
-SHAPES = {
-    "read": (VOCABULARY, 3 * HIDDEN),
-    "carry": (HIDDEN, 3 * HIDDEN),
-    "bias": (3 * HIDDEN,),
-    "to_class": (HIDDEN, CLASSES + 1),
-    "class_bias": (CLASSES + 1,),
-    "to_member": (CLASSES, HIDDEN, MEMBERS),
-    "member_bias": (CLASSES, MEMBERS),
-}
-
-
-def first_weights(counts: np.ndarray, outside: float) -> np.ndarray:
-    """Small random weights; the output biases already give the tokens' frequencies."""
-    rng = np.random.default_rng(0)
-    w = {k: rng.normal(0, 0.1, s).astype(np.float32) for k, s in SHAPES.items()}
-    grid = (counts + 0.5).reshape(CLASSES, MEMBERS)
-    w["class_bias"] = np.log(np.append(grid.sum(1), outside + 0.5) / (grid.sum() + outside + 0.5))
+
+
+def grid_side(tokens: int) -> int:
+    """Classes, and members of each, for a corpus: the vocabulary grows with the square root of its tokens."""
+    return max(LEAST_SIDE, int(2 * tokens**0.25))
+
+
+def shapes(side: int) -> dict[str, tuple[int, ...]]:
+    return {
+        "embed": (side * side, HIDDEN),
+        "read": (HIDDEN, 3 * HIDDEN),
+        "carry": (HIDDEN, 3 * HIDDEN),
+        "bias": (3 * HIDDEN,),
+        "to_class": (HIDDEN, side),
+        "class_bias": (side,),
+        "to_member": (side, HIDDEN, side),
+        "member_bias": (side, side),
+    }
+
+
+def first_weights(counts: np.ndarray) -> np.ndarray:
+    """Small random weights for a full grid of tokens; the output biases already give the tokens' frequencies."""
+    rng, side = np.random.default_rng(0), isqrt(len(counts))
+    w = {k: rng.normal(0, 0.3 if k in ("embed", "read") else 0.1, s).astype(np.float32) for k, s in shapes(side).items()}
+    grid = (counts + 0.5).reshape(side, side)
+    w["class_bias"] = np.log(grid.sum(1) / grid.sum())
     w["member_bias"] = np.log(grid / grid.sum(1, keepdims=True))
-    return np.concatenate([w[k].ravel() for k in SHAPES]).astype(np.float32)
+    return np.concatenate([v.ravel() for v in w.values()]).astype(np.float32)
 
 
 def named(flat: np.ndarray) -> dict[str, np.ndarray]:
-    """Views of one weight vector by name."""
+    """Views of one weight vector by name; its length tells the grid's side."""
     out, at = {}, 0
-    for k, shape in SHAPES.items():
+    fixed = 6 * HIDDEN * HIDDEN + 3 * HIDDEN
+    for k, shape in shapes(isqrt((len(flat) - fixed) // (2 * HIDDEN + 1))).items():
         size = int(np.prod(shape))
         out[k] = flat[at : at + size].reshape(shape)
         at += size
     return out
 
 
-def lanes(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, int]]]:
-    """Documents dealt to lanes, by step and lane: tokens (-1 where none), outside words, starts; and each one's place.
+def lanes(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """Documents dealt to lanes, by step and lane: tokens (-1 where none) and starts; and each one's place.
 
     The longest lane comes first, so the lanes still running are always the first ones.
     """
     width = min(LANES, len(docs))
     heap = [(0, k) for k in range(width)]
     where: list[tuple[int, int]] = [(0, 0)] * len(docs)
-    for i in sorted(range(len(docs)), key=lambda i: -docs[i].shape[1]):
+    for i in sorted(range(len(docs)), key=lambda i: -len(docs[i])):
         used, k = heapq.heappop(heap)
         where[i] = (used, k)
-        heapq.heappush(heap, (used + docs[i].shape[1], k))
+        heapq.heappush(heap, (used + len(docs[i]), k))
     rank = {k: r for r, (_, k) in enumerate(sorted(heap, reverse=True))}
     steps = -(-max(used for used, _ in heap) // WINDOW) * WINDOW
     tokens = np.full((steps, width), -1, np.int32)
-    outside = np.zeros((steps, width), np.float32)
     starts = np.zeros((steps, width), bool)
     for i, (at, k) in enumerate(where):
         where[i] = (at, rank[k])
-        tokens[at : at + docs[i].shape[1], rank[k]] = docs[i][0]
-        outside[at : at + docs[i].shape[1], rank[k]] = docs[i][1]
+        tokens[at : at + len(docs[i]), rank[k]] = docs[i]
         starts[at, rank[k]] = True
-    return tokens, outside, starts, where
+    return tokens, starts, where
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(1, keepdims=True))
-    return e / e.sum(1, keepdims=True)
-
-
-def grouped(keys: np.ndarray) -> list[np.ndarray]:
-    """Positions of each class 0 .. CLASSES-1."""
-    order = np.argsort(keys, kind="stable")
-    return np.split(order, np.searchsorted(keys[order], np.arange(1, CLASSES)))
+def softmax(x: np.ndarray, want: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities, which overwrite ``x``, and the logarithm of each row's wanted one."""
+    x -= x.max(1, keepdims=True)
+    logs = x[np.arange(len(want)), want]
+    np.exp(x, out=x)
+    total = x.sum(1)
+    x /= total[:, None]
+    return x, logs - np.log(total)
 
 
 def run_window(
-    w: dict, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, outside: np.ndarray, starts: np.ndarray, grads: dict | None
+    w: dict, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, starts: np.ndarray, grads: dict | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Natural log-probabilities of a window's targets and the state after it; adds to ``grads`` if given."""
     h, kept, states = state, [], []
-    reads = w["read"][inputs] + w["bias"]
+    reads = w["embed"][inputs] @ w["read"] + w["bias"]
     for t in range(len(inputs)):
         h = np.where(starts[t][:, None], np.float32(0), h)
         carried = h @ w["carry"]
@@ -108,33 +116,32 @@ def run_window(
             kept.append((h, carried[:, 2 * HIDDEN :], keep, reset, fresh))
         h = fresh + keep * (h - fresh)
         states.append(h)
-    real = targets.ravel() >= 0
-    out, want = np.concatenate(states)[real], targets.ravel()[real]
-    cls, member, row = want // MEMBERS, want % MEMBERS, np.arange(len(want))
-    by_class = softmax(out @ w["to_class"] + w["class_bias"])
-    around = outside.ravel()[real]
-    logs = np.log(by_class[row, cls]) + around * np.log(by_class[:, CLASSES])
+    flat, side = targets.ravel(), len(w["class_bias"])
+    order = np.argsort(flat, kind="stable")[np.count_nonzero(flat < 0) :]  # by class, so that each class is one slice
+    out = np.concatenate(states)[order]
+    cls, member = np.divmod(flat[order], side)
+    p, logs = softmax(out @ w["to_class"] + w["class_bias"], cls)
     if grads is not None:
-        by_class *= 1 + around[:, None]
-        by_class[row, cls] -= 1
-        by_class[:, CLASSES] -= around
-        back = by_class @ w["to_class"].T
-        grads["to_class"] += out.T @ by_class
-        grads["class_bias"] += by_class.sum(0)
-    for c, at in enumerate(grouped(cls)):
-        if len(at):
-            p = softmax(out[at] @ w["to_member"][c] + w["member_bias"][c])
-            logs[at] += np.log(p[np.arange(len(at)), member[at]])
-            if grads is not None:
-                p[np.arange(len(at)), member[at]] -= 1
-                back[at] += p @ w["to_member"][c].T
-                grads["to_member"][c] += out[at].T @ p
-                grads["member_bias"][c] += p.sum(0)
+        p[np.arange(len(cls)), cls] -= 1
+        back = p @ w["to_class"].T
+        grads["to_class"] += out.T @ p
+        grads["class_bias"] += p.sum(0)
+    edges = np.searchsorted(cls, np.arange(side + 1)).tolist()
+    for c, (a, b) in enumerate(pairwise(edges)):
+        if a == b:
+            continue
+        p, within = softmax(out[a:b] @ w["to_member"][c] + w["member_bias"][c], member[a:b])
+        logs[a:b] += within
+        if grads is not None:
+            p[np.arange(b - a), member[a:b]] -= 1
+            back[a:b] += p @ w["to_member"][c].T
+            grads["to_member"][c] += out[a:b].T @ p
+            grads["member_bias"][c] += p.sum(0)
     scores = np.zeros(targets.size, np.float32)
-    scores[real] = logs
+    scores[order] = logs
     if grads is not None:
         outer = np.zeros((targets.size, HIDDEN), np.float32)
-        outer[real] = back
+        outer[order] = back
         unroll(w, kept, outer.reshape(*targets.shape, HIDDEN), inputs, starts, grads)
     return scores.reshape(targets.shape), h
 
@@ -154,13 +161,14 @@ def unroll(w: dict, kept: list, outer: np.ndarray, inputs: np.ndarray, starts: n
         later = np.where(starts[t][:, None], np.float32(0), d * keep + d_carried @ w["carry"].T)
     flat, ids = into.reshape(-1, 3 * HIDDEN), inputs.ravel()
     grads["bias"] += flat.sum(0)
+    grads["read"] += w["embed"][ids].T @ flat
     order = np.argsort(ids, kind="stable")
     present, first = np.unique(ids[order], return_index=True)
-    grads["read"][present] += np.add.reduceat(flat[order], first)
+    grads["embed"][present] += np.add.reduceat((flat @ w["read"].T)[order], first)
 
 
 class Trainer:
-    """Adam steps, one per window; a window that few lanes reach takes a smaller step."""
+    """Adam steps; windows that few lanes reach share one."""
 
     def __init__(self, weights: np.ndarray, rate: float = 0.005):
         self.weights, self.rate, self.steps, self.tokens = weights.copy(), rate, 0, 0
@@ -173,27 +181,29 @@ class Trainer:
         self.mean += 0.1 * (grad - self.mean)
         self.square += 0.01 * (grad * grad - self.square)
         size = np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-6
-        self.weights -= self.rate * min(1, n / (LANES * WINDOW / 2)) * (self.mean / (1 - 0.9**self.steps)) / size
+        self.weights -= self.rate * min(1, n / STEP_TOKENS) * (self.mean / (1 - 0.9**self.steps)) / size
 
 
 def run_documents(weights: np.ndarray, docs: list[np.ndarray], trainer: Trainer | None = None) -> np.ndarray:
     """Natural log-probability of each document's tokens; with a trainer, learns from every window instead."""
     if not docs:
         return np.zeros(0)
-    tokens, outside, starts, where = lanes(docs)
+    tokens, starts, where = lanes(docs)
     inputs = np.vstack([np.full((1, tokens.shape[1]), END, np.int32), np.maximum(tokens[:-1], END)])
     scores = np.zeros(tokens.shape, np.float32)
     state = np.zeros((tokens.shape[1], HIDDEN), np.float32)
-    w = named(weights)
+    w = named(weights if trainer is None else trainer.weights)
+    grad = None if trainer is None else np.zeros_like(weights)
+    learned = 0
     for t in range(0, len(tokens), WINDOW):
         part = slice(t, t + WINDOW)
         live = int(np.count_nonzero(tokens[t] >= 0))
-        grad = None if trainer is None else np.zeros_like(weights)
-        if trainer is not None:
-            w = named(trainer.weights)
-        window = (a[part, :live] for a in (inputs, tokens, outside, starts))
+        window = (a[part, :live] for a in (inputs, tokens, starts))
         scores[part, :live], state = run_window(w, state[:live], *window, None if grad is None else named(grad))
         if trainer is not None:
-            trainer.step(grad, int(np.count_nonzero(tokens[part, :live] >= 0)))
+            learned += int(np.count_nonzero(tokens[part, :live] >= 0))
+            if learned >= STEP_TOKENS or t + WINDOW >= len(tokens):
+                trainer.step(grad, learned)
+                grad[:], learned = 0, 0
     total = np.vstack([np.zeros((1, scores.shape[1])), np.cumsum(scores, axis=0, dtype=np.float64)])
-    return np.array([total[at + d.shape[1], k] - total[at, k] for d, (at, k) in zip(docs, where, strict=True)])
+    return np.array([total[at + len(d), k] - total[at, k] for d, (at, k) in zip(docs, where, strict=True)])

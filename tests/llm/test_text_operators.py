@@ -194,12 +194,12 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_recurrent_gradient_and_state():
     rng = np.random.default_rng(1)
-    weights = recurrent.first_weights(np.ones(recurrent.VOCABULARY), 10.0)
-    docs = [np.vstack([rng.integers(0, 900, n), rng.integers(0, 3, n)]).astype(np.int32) for n in (40, 3, 17)]
+    weights = recurrent.first_weights(np.ones(1024))
+    docs = [rng.integers(0, 900, n).astype(np.int32) for n in (40, 3, 17)]
     together = recurrent.run_documents(weights, docs)
     assert together == pytest.approx([recurrent.run_documents(weights, [d])[0] for d in docs], rel=1e-5)
-    tokens, outside, starts, _ = recurrent.lanes(docs)
-    window = [a[: recurrent.WINDOW] for a in (np.maximum(tokens, 0), tokens, outside, starts)]
+    tokens, starts, _ = recurrent.lanes(docs)
+    window = [a[: recurrent.WINDOW] for a in (np.maximum(tokens, 0), tokens, starts)]
     state, precise = np.zeros((3, recurrent.HIDDEN)), weights + rng.normal(0, 0.1, len(weights))
     gradient = np.zeros_like(precise)
     recurrent.run_window(recurrent.named(precise), state, *window, recurrent.named(gradient))
@@ -226,6 +226,25 @@ def test_likelihoods(spark):
         assert got[k].base_score == pytest.approx(base) and got[k].score < 0 and got[k].train_tokens == total
 
 
+def test_every_word_moves_the_language_model(spark):
+    rows = [(f"w{k}".encode(), 3 - k // 1000) for k in range(3000)] + [(language_model.END, 10)]
+    words = language_model.frequent_words(spark.createDataFrame(rows, "word binary, c long"))
+    assert words.in_model < 1000 and recurrent.grid_side(10**10) > recurrent.grid_side(10**8) > recurrent.grid_side(10**6)
+    texts = [[b"w1", rare, b"w2"] for rare in (b"w2999", b"w2998", b"never-seen")] + [[b"w1", b"w2"]]
+    steps = [words.steps(t, words.ranks(t)) for t in texts]
+    assert [len(s) for s in steps] == [4, 4, 4, 3]
+    weights = recurrent.first_weights(words.frequency)
+    after = [recurrent.run_documents(weights, [s])[0] - recurrent.run_documents(weights, [s[:-2]])[0] for s in steps]
+    assert len({round(x, 6) for x in after}) == 4
+    shares = np.zeros(words.shared)
+    for word, c in rows[:-1]:
+        if words.rank[word] < words.in_model:
+            continue
+        token = words.steps([word], words.ranks([word]))[0] - words.first_shared
+        shares[token] += (c + 0.5) / 10 ** words.shared_logs[token]
+    assert shares + 0.5 / 10**words.shared_logs == pytest.approx(1)
+
+
 def test_token_totals_count_each_batch_once(spark, scratch):
     kinds = "source string, lang string, tokenizer string, kind string, n_tokens long, old_tokens long"
     batch = lambda *rows: spark.createDataFrame(list(rows), kinds)
