@@ -225,6 +225,15 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents whose doc_id names their group, with their columns as they were."""
-    extra = stored(near_duplicates(docs).filter("doc_id != component_id").select("doc_id"), "extra-copies")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group, with its columns as they were: that with the smallest doc_id, null ids last.
+
+    Rows are told apart by a written key, as a doc_id may be missing or repeat.
+    Rows without shingles link with nothing and all stay.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    groups = stored(groups.join(rows.select("__row", "doc_id"), "__row"), "row-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row"))
+    kept = groups.groupBy("component_id").agg(first["__row"].alias("__row")).select("__row")
+    extra = stored(groups.select("__row").join(kept, "__row", "left_anti"), "extra-copies")
+    return rows.join(extra, "__row", "left_anti").select(*docs.columns)

@@ -64,6 +64,13 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
+def test_one_row_stays_of_repeated_rows_and_ids(spark):
+    a, b, c, d = (prose(k, 50) for k in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (5, c), (7, c), (7, d), (None, a), (None, None), (None, None)]
+    kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (5, c), (7, d), (None, None), (None, None)])
+
+
 def test_occurrence_links_across_blocks():
     rng = np.random.default_rng(0)
     base = np.unique(rng.integers(0, 1 << 62, 100))
