@@ -15,7 +15,8 @@ import numpy as np
 #: Letters that a symbol is used for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il"}
 SEPARATORS = ".-_*' "
-DISGUISED = re.compile(r"(\w)\1\1|\w[013457 8@$!|.\-_*']+\w|^[013457 8@$!|]+\w\w")
+#: A repeated letter, or any symbol or separator.
+DISGUISED = re.compile(r"([^\W\d_])\1|[0134578@$!|.\-_*' ]")
 LETTERS = 28  # boundary, a to z, any other letter
 #: Byte to letter code; bytes outside ASCII are parts of other letters.
 CODES = bytes(b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b > 127 else 0 for b in range(256))
@@ -43,6 +44,7 @@ class Channel:
 
     def restore(self, word: str) -> str:
         """The likeliest original of a word; plain words have one path only."""
+        word = word.strip(SEPARATORS)
         if not DISGUISED.search(word):
             return word
         paths = {(0, 0): (0.0, "")}
@@ -67,6 +69,6 @@ class Channel:
         alone = [k for k, w in enumerate(words) if len(w) == 1]
         for _, row in groupby(enumerate(alone), lambda x: x[1] - x[0]):
             places = [k for _, k in row]
-            if len(places) > 3:
+            if len(places) > 2:
                 found.add(" ".join(words[places[0] : places[-1] + 1]))
         return found

@@ -1,5 +1,7 @@
 """Toxicity of whole texts, judged after disguised spellings are restored.
 
+A word counts both as written and as restored, as "hello" may be either.
+
 1. Character trigrams of all documents make the language model of the channel
    that restores disguised words (see deobfuscation).
 2. Words and word beginnings are counted in labelled documents; those that are
@@ -62,8 +64,8 @@ class Scorer:
 
     def word_features(self, word: str) -> tuple[str, ...]:
         if (found := self.known.get(word)) is None:
-            restored = [w for part in self.channel.restore(word).split() if (w := part.strip(EDGES))]
-            found = tuple(f for w in restored for f in (w, *(w[:n] + "*" for n in BEGINNINGS if len(w) >= n)))
+            readings = dict.fromkeys(w for part in (word, *self.channel.restore(word).split()) if (w := part.strip(EDGES)))
+            found = tuple(f for w in readings for f in (w, *(w[:n] + "*" for n in BEGINNINGS if len(w) >= n)))
             if self.weights:
                 found = tuple(f for f in found if f in self.weights)
             if len(self.known) > 300_000:

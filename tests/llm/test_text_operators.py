@@ -187,6 +187,16 @@ def test_disguised_words_are_restored():
     assert "n a s t y" in channel.restored_words("you N A S T Y one")
 
 
+def test_slight_disguises_are_restored():
+    """The disguised spellings are made up for the test."""
+    channel = Channel(trigram_counts(b" silly goose and grass hate a bad stupid hat in the grass and hate it " * 50))
+    spelled = ("stuupid", "siilly", "gra$$", "hat3", "b.a.d.")
+    assert [channel.restore(w) for w in spelled] == ["stupid", "silly", "grass", "hate", "bad"]
+    assert "b a d" in channel.restored_words("one two B A D three") and channel.restore("b a d") == "bad"
+    scorer = toxicity.Scorer(channel)
+    assert {"goose", "stupid"} <= scorer.features(b"goose! stuupid")
+
+
 def test_toxicity_on_held_out_texts(spark):
     texts = [prose(k, 30) + (" grumbleworm" if k % 4 == 0 else "") for k in range(400)] + [None, ""]
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id long, toxic int")
