@@ -25,16 +25,65 @@ from tessera.llm.text import ASCII_LOWER, read, text_bytes
 #: Phrases that name a license by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label and wording of common notices.
+MIT_OPENING = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the <<optional>>"Software"<<end>><<optional>>"Materials"<<end>>), to deal '
+    "in the <<any 1>> without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the <<any 1>>"
+)
+BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met"
+)
+BSD_CONDITIONS = (
+    ": <<optional>>1<<end>> Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. <<optional>>2<<end>> Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution. "
+)
+BSD_NAMES = (
+    "<<optional>>3<<end>> Neither the name of <<any 12>> nor the names of <<any 4>> contributors may be used to endorse "
+    "or promote products derived from this software without specific prior written permission. "
+)
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY <<any 12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED '
+    "TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT "
+    "SHALL <<any 12>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+    "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR "
+    "BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR "
+    "TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF "
+    "THE POSSIBILITY OF SUCH DAMAGE"
+)
+ISC_OPENING = (
+    "Permission to use, copy, modify, <<optional>>and<<end>><<optional>>/or<<end>> distribute this software for any "
+    "purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice "
+    "appear in all copies"
+)
+
+#: Label and wording of common notices.  The openings and short references have
+#: labels of their own, as further conditions may follow them.
 TEMPLATES = [
+    ("mit-opening", MIT_OPENING),
     (
         "mit-text",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the <<optional>>"Software"<<end>><<optional>>"Materials"<<end>>), to deal '
-        "in the <<any 1>> without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the <<any 1>>",
+        MIT_OPENING + ", and to permit persons to whom the <<any 1>> <<optional>>is<<end>><<optional>>are<<end>> furnished "
+        "to do so, subject to the following conditions: The above copyright notice and this permission notice "
+        "<<optional>>(including the next paragraph)<<end>> shall be included in all copies or substantial portions of the "
+        '<<any 1>>. THE <<any 1>> <<optional>>IS<<end>><<optional>>ARE<<end>> PROVIDED "AS IS", WITHOUT WARRANTY OF ANY '
+        "KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+        "PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<any 12>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
+        "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE <<any 1>> OR "
+        "THE USE OR OTHER DEALINGS IN THE <<any 1>>",
     ),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0 <<optional>>(the License)<<end>>"),
+    (
+        "apache-2.0-header",
+        "Licensed under the Apache License, Version 2.0 <<optional>>(the License)<<end>>; you may not use this file except "
+        "in compliance with the License. You may obtain a copy of the License at <<any 10>> Unless required by applicable "
+        "law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT "
+        "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+        "governing permissions and limitations under the License",
+    ),
     (
         "gpl-notice",
         "licensed under the <<optional>>terms of the<<end>> <<optional>>GNU<<end>> <<optional>>Lesser<<end>> "
@@ -42,16 +91,34 @@ TEMPLATES = [
         "<<optional>>either<<end>> version <<any 1>>",
     ),
     (
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
+        "gpl-header",
+        "redistribute it and/or modify it under the terms of the GNU <<optional>>Lesser<<end>><<optional>>Library<<end>>"
+        "<<optional>>Affero<<end>> General Public License <<optional>>version<<end>> <<any 2>> as published by the Free "
+        "Software Foundation<<optional>>; either<<end>> <<optional>>version<<end>> <<any 2>> <<optional>>of the License"
+        "<<end>><<optional>>, or (at your option) any later version<<end>>. <<any 8>> distributed in the hope that it will "
+        "be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+        "PARTICULAR PURPOSE. See the GNU <<optional>>Lesser<<end>><<optional>>Library<<end>><<optional>>Affero<<end>> "
+        "General Public License for more details",
+    ),
+    (
+        "gpl-grant",
+        "redistribute it and/or modify it under the terms of the GNU <<optional>>Lesser<<end>><<optional>>Library<<end>>"
+        "<<optional>>Affero<<end>> General Public License <<optional>>version<<end>> <<any 2>> as published by the Free "
+        "Software Foundation",
     ),
+    ("bsd-opening", BSD_OPENING),
+    ("bsd-2-clause", BSD_OPENING + BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("bsd-3-clause", BSD_OPENING + BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
     ("cc-by-nc", "Licensed under <<optional>>a<<end>> <<optional>>Creative Commons<<end>> CC BY-NC <<any 2>>"),
     ("cc-by", "Licensed under <<optional>>a<<end>> Creative Commons Attribution <<any 2>> License"),
+    ("isc-opening", ISC_OPENING),
     (
         "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        ISC_OPENING + '. THE SOFTWARE IS PROVIDED "AS IS" AND <<any 12>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS '
+        "SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<any 12>> BE LIABLE "
+        "FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, "
+        "DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+        "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE",
     ),
 ]
 MARKUP = re.compile(r"<<(optional|end|any \d+)>>")

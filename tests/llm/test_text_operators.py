@@ -141,6 +141,32 @@ def test_license_templates():
     assert [machine.match(t.encode().split(), 0) for t in ("a b d", "a b c d", "a b x y d", "a b c x y d", "a b x y z d", "a c d")] == [3, 4, 5, 6, 0, 0]
 
 
+def test_licenses_need_their_whole_wording():
+    find = lambda t: set(licenses.scan_text(t.encode(), licenses.PHRASES, tuple(licenses.TEMPLATES))[5].split(","))
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+        persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
+        and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS
+        PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+        HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+        ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    assert find(mit) == {"mit-opening", "mit-text"}
+    assert find(mit.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. THE SOFTWARE IS")) == {"mit-opening"}
+    grant = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+        version."""
+    warranty = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+        details."""
+    assert find(grant) == {"gpl", "gpl-grant"} and find(f"{grant} {warranty}") == {"gpl", "gpl-grant", "gpl-header"}
+    plain = lambda *parts: licenses.MARKUP.sub(" ", "".join(parts))
+    two, names, end = plain(licenses.BSD_OPENING, licenses.BSD_CONDITIONS), plain(licenses.BSD_NAMES), plain(licenses.BSD_DISCLAIMER)
+    assert find(two + end) == {"bsd-opening", "bsd-2-clause"} and find(two + names + end) == {"bsd-opening", "bsd-3-clause"}
+    assert find(two + "No use in weapons. " + end) == {"bsd-opening"}
+
+
 def test_url_rules_and_trees(spark):
     rows = ["https://A.Example.org/es/x?q=1", "http://x.org", "http://b.org/a", "http://notexample.org/es/", None, "nothing", "http://c.com/de/1", "http://c.com/it/#x/y", "x://Q.NET?a/b"]
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
