@@ -46,7 +46,7 @@ WORD_GAP = re.compile(f" (?=[^{WHITE}])")
 OTHER_GAP = re.compile(f"[{WHITE}] (?![^{WHITE}])")
 SLICE_CHARACTERS = 1 << 20
 WORDS_AT_ONCE = 500_000
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 ROWS_AT_ONCE = 1000
 
 
@@ -68,19 +68,26 @@ class WordEncoder:
         for i, token in self.tokenizer.get_added_tokens_decoder().items():
             self.lengths[i] = len(token.content.encode())
         self.known: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words, many as one text, whose ids are told apart by the bytes that they stand for."""
+        again = words & self.known.keys()
+        self.met_again |= again
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.met_again = {w: self.known[w] for w in self.met_again}, set()
+        words = words - again
         spaced = [w for w in words if WORD_GAP.match(w)]
         for at in range(0, len(spaced), 100):
             some = spaced[at : at + 100]
             ids = self._ids(["".join(some)])[0]
             ends = np.cumsum([len(w.encode()) for w in some])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends[:-1]) + 1
-            self.known.update(zip(some, map(np.ndarray.tobytes, np.split(ids, cuts)), strict=True))
+            cuts = (4 * (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(some, [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
         others = [w for w in words if w not in self.known]
         self.known.update(zip(others, map(np.ndarray.tobytes, self._ids(others)), strict=True))
 
@@ -90,9 +97,7 @@ class WordEncoder:
         held: list[tuple[int, list[str]]] = []
 
         def look_up() -> None:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            self._learn(set().union(*(words for _, words in held)).difference(self.known))
+            self._learn(set().union(*(words for _, words in held)))
             for k, words in held:
                 found[k].append(b"".join(map(self.known.__getitem__, words)))
             held.clear()
