@@ -1,10 +1,11 @@
 """Dot products of every row with every named weight vector.
 
-The weight set is small by design (far fewer vectors than rows).  After a
-size check it is inlined into the projection: each row yields one score per
-name through a generator, so the matrix is neither shuffled nor joined.
-Beyond the size limit, :func:`entry_scores` scores through a shuffle join
-of entries, which needs no side to fit in memory.
+:func:`row_scores` takes a weight set of any size.  A small one is inlined
+into the projection after a size check: each row yields one score per name
+through a generator, so the matrix is neither shuffled nor joined.  A larger
+one is stored in blocks that tasks multiply with the passing rows in NumPy.
+:func:`entry_scores` scores entries through a shuffle join, for weights that
+are as long as a large matrix is wide.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.validation import if_width
+from tessera.operators.blocks import BLOCK_ELEMENTS, meet_blocks
 from tessera.operators.vectorops import UNROLL_LIMIT
 from tessera.session import work_dir
 
@@ -24,6 +26,8 @@ from tessera.session import work_dir
 INLINE_WEIGHT_ELEMENTS = 1 << 16
 # Largest number of stored elements in a sparse weight set that travels with the tasks.
 SHIPPED_WEIGHT_ELEMENTS = 1 << 20
+# Scores that a task hands over at once.
+SCORES_PER_BATCH = 1 << 18
 
 
 def _dense_dot(vec: Column, w: list[float]) -> Column:
@@ -41,7 +45,7 @@ def collect_weights(weights: DataFrame, width: int) -> list[tuple[str, list[floa
     n = weights.count()
     if n * width > INLINE_WEIGHT_ELEMENTS:
         raise ValueError(
-            f"weight set of {n} vectors x {width} is too large to inline; use entry_scores"
+            f"weight set of {n} vectors x {width} is too large to inline; use row_scores"
         )
     return [(r.name, [float(x) for x in r.vec]) for r in weights.select("name", "vec").collect()]
 
@@ -72,6 +76,56 @@ def dot_scores(
     return rows.select(F.col(key), *[F.col(c) for c in keep], F.inline(checked))
 
 
+def row_scores(
+    rows: DataFrame,
+    weights: DataFrame,
+    width: int,
+    inline_elements: int = INLINE_WEIGHT_ELEMENTS,
+    block_elements: int = BLOCK_ELEMENTS,
+) -> DataFrame:
+    """``row_id, name, score`` of dense rows against the named vectors of ``weights``, however many there are.
+
+    ``rows`` needs ``row_id, vec`` and ``weights`` unique ``name, vec`` of
+    ``width`` non-null elements.  Repeated rows are scored each on its own, rows
+    without a vector not at all, and a row of another width is an error.
+    """
+    elements = weights.count() * width
+    if elements <= inline_elements:
+        return dot_scores(rows, collect_weights(weights, width))
+    n_blocks = -(-elements // block_elements)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names: list[str] = []
+        parts: list[np.ndarray] = []
+        block = None
+        for batch in batches:
+            is_row = batch.column("is_row").to_numpy(zero_copy_only=False)
+            cut = len(is_row) - int(is_row.sum())
+            found = batch.column("vec").flatten().to_numpy().reshape(-1, width)
+            names += batch.column("name")[:cut].to_pylist()
+            parts.append(found[:cut])
+            if cut == len(is_row):
+                continue
+            if block is None:
+                block, every = np.concatenate(parts).T, pa.array(names, pa.string())
+            if not names:
+                return
+            step = max(1, SCORES_PER_BATCH // len(names))
+            for at in range(cut, len(is_row), step):
+                some = found[at : at + step]
+                with np.errstate(all="ignore"):
+                    scores = some @ block
+                ids = batch.column("row_id").take(pa.array(np.repeat(np.arange(at, at + len(some)), len(names))))
+                labels = every.take(pa.array(np.tile(np.arange(len(names)), len(some))))
+                yield pa.RecordBatch.from_arrays([ids, labels, pa.array(scores.ravel())], names=["row_id", "name", "score"])
+
+    whole = if_width(F.col("vec"), width, F.col("vec"), "array<double>").alias("vec")
+    x = rows.filter(F.col("vec").isNotNull()).select(F.col("row_id").cast("long"), F.lit(None).cast("string").alias("name"), whole)
+    w = weights.select(F.lit(None).cast("long").alias("row_id"), "name", "vec")
+    own_block = F.array(F.pmod(F.xxhash64("name"), F.lit(n_blocks)).cast("int"))
+    return meet_blocks(x, w, n_blocks, own_block, task, "row_id long, name string, score double")
+
+
 def entry_scores(
     entries: DataFrame,
     weight_entries: DataFrame,

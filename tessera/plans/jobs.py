@@ -26,7 +26,7 @@ from tessera.operators import means as M
 from tessera.operators import product as P
 from tessera.operators import snapshot as S
 from tessera.operators import transpose as TR
-from tessera.operators.scores import dot_scores
+from tessera.operators.scores import row_scores
 from tessera.operators.tiles import tile_gram, tile_product
 from tessera.operators.vectorops import subtract_vector
 from tessera.plans.inputs import (
@@ -156,16 +156,15 @@ SCORE_KEYED = T.StructType(TB.SCORES.fields + [T.StructField("score_key", T.Stri
 def run_dot_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
     """Score every valid feature record against every weight from the part files."""
     data = MatrixData(spark, data_dir)
-    weights = data.weights()
     wr = weight_report(data.table("class_weights"), data.width)
     path = _out(spark, out_dir, "dot-scores")
     rows, obs = _observed(_features_with_reason(data), "scores", invalid=_count_if(F.col("reason").isNotNull()))
-    scores = dot_scores(rows.filter(F.col("reason").isNull()), weights).withColumn(
+    scores = row_scores(rows.filter(F.col("reason").isNull()), data.weights_df(), data.width).withColumn(
         "score_key", F.concat_ws("_", F.col("row_id").cast("string"), F.col("name"))
     )
     files.committed_write(spark, path, lambda p: write_rows(scores, p))
     report = {
-        "invalid": int(obs.get.get("invalid") or 0) if weights else None,
+        "invalid": int(obs.get.get("invalid") or 0),
         "overridden": wr.overridden,
         "rejected": wr.rejected,
         "ignored_files": wr.ignored_files,
@@ -234,7 +233,8 @@ def run_transpose_multiply(
     """``UᵀT``: item × term totals over users, after checking both row counts agree.
 
     Either operand's shape may be given; what is left out comes from the
-    dimension files.  Data outside its declared columns is an error.
+    dimension files.  Data outside its declared columns is an error; records
+    beyond the declared row count take part and are reported.
     """
     data = MatrixData(spark, data_dir)
     rows_a, cols_a = resolve_dims(data, ("dims",), ("users", "items"), cells_shape)
@@ -246,12 +246,14 @@ def run_transpose_multiply(
         data.table("user_cells").withColumn("reason", cell_reason(data.items)),
         "cells",
         invalid=_count_if(F.col("reason").isNotNull()),
+        outside=_count_if(~F.col("i").between(0, rows_a - 1)),
     )
     a = records.filter(F.col("reason").isNull()).groupBy("i", "j").agg(F.sum("v").alias("v"))
     terms, obs_b = _observed(
         data.table("user_terms").withColumn("reason", sparse_reason(data.terms)),
         "terms",
         invalid=_count_if(F.col("reason").isNotNull()),
+        outside=_count_if(~F.col("row_id").between(0, rows_b - 1)),
     )
     b_rows = terms.filter(F.col("reason").isNull()).dropDuplicates(["row_id"])
     b = b_rows.select(
@@ -262,6 +264,7 @@ def run_transpose_multiply(
         "shape": (cols_a, cols_b),
         "invalid_cells": int(obs_a.get.get("invalid") or 0),
         "invalid_term_rows": int(obs_b.get.get("invalid") or 0),
+        "beyond_row_count": int(obs_a.get.get("outside") or 0) + int(obs_b.get.get("outside") or 0),
     }
     return JobResult(path, out, report)
 
@@ -342,12 +345,11 @@ def run_project(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     path = _out(spark, out_dir, "project")
     valid = data.valid_features().select("row_id", "vec")
     n, mean = M.dense_mean_vector(valid, data.width)
-    weights = data.weights()
 
     def write(p: str) -> None:
         write_mean_vector(spark, mean, f"{p}/mean")
-        scores = dot_scores(valid if mean is None else subtract_vector(valid, mean), weights if mean else [])
-        write_rows(scores, f"{p}/scores")
+        centred = valid if mean is None else subtract_vector(valid, mean)
+        write_rows(row_scores(centred, data.weights_df(), data.width), f"{p}/scores")
 
     files.committed_write(spark, path, write)
     return JobResult(path, spark.read.schema(TB.SCORES).parquet(f"{path}/scores"), {"valid": n})

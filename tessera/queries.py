@@ -18,7 +18,7 @@ from tessera.operators import means as M
 from tessera.operators import product as P
 from tessera.operators import transpose as TR
 from tessera.operators.cells import valid_records
-from tessera.operators.scores import dot_scores, entry_scores
+from tessera.operators.scores import entry_scores, row_scores
 from tessera.operators.tiles import tile_gram, tile_product
 from tessera.operators.vectorops import add_vector, narrow_row_key, select_columns, subtract_vector
 from tessera.plans.inputs import (
@@ -48,7 +48,7 @@ DEFAULT_OFFSET_FILE = "baseline/part-00000"
 def current_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's latest valid feature vector scored against every named weight."""
     data = MatrixData(spark, data_dir)
-    return dot_scores(data.snapshot(), data.weights())
+    return row_scores(data.snapshot(), data.weights_df(), data.width)
 
 
 def project_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +56,8 @@ def project_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MatrixData(spark, data_dir)
     snap = data.snapshot()
     n, mean = M.dense_mean_vector(snap, data.width)
-    if n == 0:
-        return dot_scores(snap, [])
-    return dot_scores(subtract_vector(snap, mean), data.weights())
+    centred = subtract_vector(snap, mean) if n else snap
+    return row_scores(centred, data.weights_df(), data.width)
 
 
 def score_users_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

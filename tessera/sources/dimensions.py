@@ -3,8 +3,8 @@
 A dimension directory holds files whose first line is a JSON object from
 dimension names to counts, e.g. ``{"users": 1700, "items": 10000}``.  The
 line is trimmed; empty files and blank lines (``_SUCCESS`` markers) are
-ignored; anything else that is not a JSON object fails the read.  A value
-counts when it is a whole number or a string of digits.  Files merge in
+ignored; anything else that is not one JSON object, and nothing after it,
+fails the read.  A value counts when it is a whole number or a string of digits.  Files merge in
 name order and a later file wins a repeated name.
 
 Shapes then resolve per dimension: a literal wins, then each directory in
@@ -14,6 +14,7 @@ the order given (later wins), then inference from the data.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,24 @@ from pyspark.sql import functions as F
 
 from tessera.sources import files
 
-WHOLE_NUMBER = r"^-?[0-9]+$"
-STRICT_JSON = {"allowSingleQuotes": "false"}
+DIGITS = re.compile("[0-9]+")
+LARGEST = (1 << 63) - 1
+
+
+def _not_json(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def counts_of(text: str | None) -> dict[str, int] | None:
+    """The counts in a JSON object; None for any other text."""
+    try:
+        found = json.loads(text or "", parse_constant=_not_json)
+    except ValueError:
+        return None
+    if not isinstance(found, dict):
+        return None
+    whole = {k: int(v) for k, v in found.items() if type(v) is int or isinstance(v, str) and DIGITS.fullmatch(v)}
+    return {k: v for k, v in whole.items() if -LARGEST - 1 <= v <= LARGEST}
 
 
 def read_dimension_dir(spark: SparkSession, path: str, dir_name: str | None = None) -> DataFrame:
@@ -49,7 +66,7 @@ def merge_dimensions(lines: DataFrame, dirs: Iterable[str] | None = None) -> Dat
     if dirs is not None:
         keep = keep & F.col("dir").isin(list(dirs))
     texts = lines.withColumn("text", F.regexp_replace("line", r"^\s+|\s+$", ""))
-    parsed = texts.filter(keep).withColumn("m", F.when(F.col("text").rlike(r"(?s)^\{.*\}$"), F.from_json("text", "map<string,string>", STRICT_JSON)))
+    parsed = texts.filter(keep).withColumn("m", F.udf(lambda text: counts_of(text), "map<string,long>")("text"))  # one line per file
     # The guard repeats the row conditions so that it holds wherever the
     # optimizer chooses to evaluate it.
     checked = parsed.withColumn(
@@ -68,10 +85,7 @@ def merge_dimensions(lines: DataFrame, dirs: Iterable[str] | None = None) -> Dat
             ),
         ).otherwise(F.col("m")),
     )
-    pairs = checked.select("dir", "file", F.explode("m").alias("name", "raw"))
-    values = pairs.filter(F.col("raw").rlike(WHOLE_NUMBER)).withColumn(
-        "value", F.expr("try_cast(raw as bigint)")
-    ).filter(F.col("value").isNotNull())
+    values = checked.select("dir", "file", F.explode("m").alias("name", "value"))
     return values.groupBy("dir", "name").agg(F.max_by("value", "file").alias("value"))
 
 

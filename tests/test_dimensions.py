@@ -76,7 +76,12 @@ def test_white_space_of_any_kind_is_trimmed(spark, scratch):
     assert dims(spark, p) == {"users": 6}
 
 
-@pytest.mark.parametrize("line", ['{"users": 3} oops', "{'users': 3}", "[1]", '{"users": 3'])
+def test_value_types_are_kept(spark, scratch):
+    line = '{"a": "-5", "b": -5, "c": "07", "d": true, "e": 2.0, "f": null, "g": {"h": 1}, "i": " 3", "j": 99999999999999999999, "k": ""}'
+    assert dims(spark, write_dir(scratch, "d", {"part-0": line})) == {"b": -5, "c": 7}
+
+
+@pytest.mark.parametrize("line", ['{"users": 3} oops', '{"users": 3} {"items": 4}', '{"users": 3}}', '{"users": NaN}', '{"users": 3,}', "{'users': 3}", "[1]", '{"users": 3'])
 def test_only_a_whole_json_object_is_accepted(spark, scratch, line):
     with pytest.raises(Exception, match="JSON object"):
         dims(spark, write_dir(scratch, "d", {"part-0": line}))

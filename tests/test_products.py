@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tessera.operators import product as P
-from tessera.operators.scores import dot_scores, entry_scores
+from tessera.operators.scores import dot_scores, entry_scores, row_scores
 from tessera.operators.tiles import TILE_CELLS, tile_gram, tile_product
 from tessera.operators.vectorops import subtract_vector
 
@@ -157,3 +157,20 @@ def test_scan_prunes_and_pushes(spark, data_root):
     assert "IsNotNull(v)" in pushed and "LessThan(j,10000)" in pushed
     plan2 = data.valid_features().select("row_id")._jdf.queryExecution().executedPlan().toString()
     assert "loaded_at" not in plan2.split("ReadSchema")[1]
+
+
+@pytest.mark.parametrize("block_elements", [1 << 23, 4000])
+def test_large_weight_sets_give_the_same_scores(spark, block_elements):
+    rng = np.random.default_rng(8)
+    x, w = rng.normal(size=(40, 32)), rng.normal(size=(2100, 32))  # more than is inlined
+    x[3, 5], x[4, 0], w[7, 1] = np.nan, np.inf, 0
+    rows = dense(spark, x).union(dense(spark, x[:2])).union(spark.createDataFrame([(99, None)], "row_id long, vec array<double>"))
+    weights = spark.createDataFrame([(f"w_{k}", v.tolist()) for k, v in enumerate(w)], "name string, vec array<double>")
+    found = row_scores(rows, weights, 32, block_elements=block_elements).toPandas()
+    assert len(found) == 42 * 2100 and found["row_id"].max() == 39
+    with np.errstate(all="ignore"):
+        expected = x @ w.T
+    places = found["name"].str[2:].astype(int)
+    assert np.allclose(found["score"], expected[found["row_id"], places], equal_nan=True)
+    with pytest.raises(Exception, match="expected 32 elements"):
+        row_scores(dense(spark, np.ones((1, 31))), weights, 32).collect()
