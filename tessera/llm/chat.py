@@ -7,11 +7,12 @@ of characters, and whether they are trained on.  Only the speaker's own words
 and their closing mark are.
 
 Conversations of more than ``part_turns`` turn numbers continue in further
-parts, which joined in order give the whole dialogue, so no row grows without
-bound.  Messages are ordered by turn, then speaker and text; those without a
-turn number form part -1.  A missing speaker is called "unknown", a missing
-text is empty, and a message that is repeated word for word within a turn counts
-once.  A conversation with system messages only has no participants and gives no rows.
+parts, which joined in order give the whole dialogue.  Messages are ordered by
+turn, then speaker and text.  A message that is repeated word for word within a
+turn counts once; those without a turn number all count and form part -1.  A
+missing speaker is called "unknown", and a missing text is empty.  Messages
+without a conversation form one of their own.  A conversation with system
+messages only has no participants and gives no rows.
 """
 
 from __future__ import annotations
@@ -42,9 +43,11 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 256) -> DataFrame:
     speaker = F.regexp_replace(F.coalesce(F.nullif("role", F.lit("")), F.lit("unknown")), r"[\s<>|]+", "_")
     message = F.struct("turn", speaker.alias("speaker"), F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("< |im_")).alias("text"))
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).alias("part")
-    parts = turns.select("conv_id", part, message.alias("message")).groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+    numbered = F.col("message.turn").isNotNull()
+    messages = F.concat(F.collect_set(F.when(numbered, F.col("message"))), F.collect_list(F.when(~numbered, F.col("message"))))
+    parts = turns.select("conv_id", part, message.alias("message")).groupBy("conv_id", "part").agg(F.sort_array(messages).alias("messages"))
     people = turns.select("conv_id", speaker.alias("perspective")).distinct().filter("perspective != 'system'")
-    told = parts.join(people, "conv_id")
+    told = parts.join(people, parts["conv_id"].eqNullSafe(people["conv_id"])).drop(people["conv_id"])
     perspective = F.col("perspective")
     text = F.transform("messages", lambda m: F.concat(header(m["speaker"], perspective), m["text"], F.lit(CLOSE)))
 

@@ -18,7 +18,8 @@ least 0.8.  Every document gets the smallest doc_id that links reach.
 
 Only links in the form (set, representative) leave a task, never all pairs.
 Null, empty and blank texts have no shingles and link with nothing.  Repeated
-rows are copies.  Sets and shingles are compared by 64-bit hashes.
+rows are copies.  Documents without an id take part like all others, and a group
+of nothing else has no component_id.  Sets and shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import connected_components, stored
-from tessera.llm.text import read, text_bytes
+from tessera.llm.text import free_name, read, text_bytes
 from tessera.llm.wordhash import shingle_sets
 
 BLOCK_SHINGLES = 200_000
@@ -133,9 +134,17 @@ def full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                 columns = [pa.array(map(set_id, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["set_id", "shingles"])
 
+    def sets_of(rows: DataFrame) -> DataFrame:
+        return rows.select(text_bytes().alias("text")).mapInArrow(run, "set_id long, shingles array<long>")
+
     ids = chosen.select("doc_id")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-    return docs.join(ids, "doc_id", "left_semi").select(text_bytes().alias("text")).mapInArrow(run, "set_id long, shingles array<long>")
+    named = sets_of(docs.join(ids, "doc_id", "left_semi"))
+    unnamed = chosen.filter("doc_id is null")
+    if unnamed.isEmpty():
+        return named
+    found = sets_of(docs.filter("doc_id is null")).join(unnamed.select("set_id"), "set_id", "left_semi")
+    return named.union(found.dropDuplicates(["set_id"]))
 
 
 def occurrence_links(ids: list[int], sets: list[np.ndarray], blocks: list[int], across: bool) -> Iterator[tuple[int, int]]:
@@ -230,10 +239,11 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     Rows are told apart by a written key, as a doc_id may be missing or repeat.
     Rows without shingles link with nothing and all stay.
     """
-    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
-    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
-    groups = stored(groups.join(rows.select("__row", "doc_id"), "__row"), "row-groups")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row"))
-    kept = groups.groupBy("component_id").agg(first["__row"].alias("__row")).select("__row")
-    extra = stored(groups.select("__row").join(kept, "__row", "left_anti"), "extra-copies")
-    return rows.join(extra, "__row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    groups = stored(groups.join(rows.select(row, "doc_id"), row), "row-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", row))
+    kept = groups.groupBy("component_id").agg(first[row].alias(row)).select(row)
+    extra = stored(groups.select(row).join(kept, row, "left_anti"), "extra-copies")
+    return rows.join(extra, row, "left_anti").select(*docs.columns)

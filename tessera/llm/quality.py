@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import CONTINUATION_BYTES, SPACES, read, text_bytes
+from tessera.llm.text import CONTINUATION_BYTES, SPACES, free_name, read, text_bytes
 from tessera.session import ensure_checkpoint_dir
 
 SYMBOLS = b"#*$%&|<>"
@@ -190,6 +190,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they were."""
     cutoffs = fit_cutoffs(measured_documents(docs), labels)
-    m = F.col("__measures")
+    name = free_name(docs, "measures")
+    m = F.col(name)
     kept = passes_base(m) & passes_cutoffs(m, F.coalesce("lang", F.lit("")), cutoffs)
-    return docs.withColumn("__measures", measures()).filter(kept).drop("__measures")
+    return docs.withColumn(name, measures()).filter(kept).drop(name)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.deobfuscation import LETTERS, Channel, trigram_counts
-from tessera.llm.text import fold, read, text_bytes
+from tessera.llm.text import fold, free_name, read, text_bytes
 
 FIT_ROWS = 20_000
 MOST_FEATURES = 5_000
@@ -161,4 +161,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not judged toxic, with their columns as they were."""
     scorer = fit_scorer(docs, labels)
-    return docs.withColumn("__toxicity", toxicity(scorer)).filter(F.col("__toxicity") < 0.5).drop("__toxicity")
+    name = free_name(docs, "toxicity")
+    return docs.withColumn(name, toxicity(scorer)).filter(F.col(name) < 0.5).drop(name)
