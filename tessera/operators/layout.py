@@ -72,6 +72,19 @@ def entries_to_sparse_rows(
     )
 
 
+def entries_to_chunks(entries: DataFrame, size: int, positions: int) -> DataFrame:
+    """Sparse rows in numbered chunks, for rows that are too long for one task.
+
+    Returns ``row_id, chunk, size, idx, vals``.  A chunk covers ``positions``
+    positions of its row, the first one those from 0 on, and chunks without
+    values are left out.  A chunk is a sparse row by itself, so
+    :func:`sparse_to_entries` reads them as well.
+    """
+    chunk = F.floor(F.col("j") / positions).alias("chunk")
+    packed = entries.groupBy(F.col("i").alias("row_id"), chunk).agg(F.array_sort(F.collect_list(F.struct("j", "v"))).alias("p"))
+    return packed.select("row_id", "chunk", F.lit(size).cast("long").alias("size"), F.col("p.j").alias("idx"), F.col("p.v").alias("vals"))
+
+
 def sparse_to_dense(rows: DataFrame, size: int, key: str = "row_id") -> DataFrame:
     """Dense ``row_id, vec`` of ``size`` doubles for each valid sparse row.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import entries_to_sparse_rows
+from tessera.operators.layout import entries_to_chunks, entries_to_sparse_rows
 
 # Positions gathered and sorted together when packing long transposed rows.
 PACK_BLOCK = 1 << 16
@@ -28,3 +28,8 @@ def transpose_to_rows(entries: DataFrame, n_rows: int, size_type: str = "long")
     """
     nonzero = transpose_entries(entries).filter(F.col("v") != 0)
     return entries_to_sparse_rows(nonzero, n_rows, size_type=size_type, block=PACK_BLOCK)
+
+
+def transpose_to_chunks(entries: DataFrame, n_rows: int, positions: int = PACK_BLOCK) -> DataFrame:
+    """As :func:`transpose_to_rows`, but with every row in numbered chunks of bounded length."""
+    return entries_to_chunks(transpose_entries(entries).filter(F.col("v") != 0), n_rows, positions)

@@ -70,13 +70,14 @@ def _count_if(cond) -> F.Column:
     return F.sum(F.when(cond, 1).otherwise(0))
 
 
-def write_rows(df: DataFrame, path: str, n_files: int | None = None, sort_key: str | None = "row_id") -> None:
-    """Write rows as ``n_files`` Parquet files, each sorted by ``sort_key``."""
+def write_rows(df: DataFrame, path: str, n_files: int | None = None, sort_keys: tuple[str, ...] = ("row_id",)) -> None:
+    """Write rows as sorted Parquet files; with ``n_files``, as so many files whose key ranges do not overlap.
+
+    Rows of one key share a file, so fewer keys than files give fewer files.
+    """
     if n_files:
-        df = df.repartition(n_files)
-    if sort_key:
-        df = df.sortWithinPartitions(sort_key)
-    df.write.parquet(path)
+        df = df.repartitionByRange(n_files, *sort_keys)
+    df.sortWithinPartitions(*sort_keys).write.parquet(path)
 
 
 def _features_with_reason(data: MatrixData) -> DataFrame:
@@ -190,22 +191,30 @@ def run_transpose(
     out_dir: str | None = None,
     n_files: int = 8,
     literal: tuple[int | None, int | None] = (None, None),
+    chunk_positions: int | None = None,
 ) -> JobResult:
-    """Transpose the user-item matrix into item rows within its resolved shape."""
+    """Transpose the user-item matrix into item rows within its resolved shape.
+
+    With ``chunk_positions`` each item row is written in numbered chunks of at
+    most so many users, for matrices whose columns do not fit into one task.
+    """
     data = MatrixData(spark, data_dir)
     n_rows, n_cols = resolve_dims(data, ("dims", "dims_override"), ("users", "items"), literal)
     path = _out(spark, out_dir, "transpose")
     records = data.table("user_cells").withColumn("reason", cell_reason(n_cols, n_rows))
     quarantine = records.filter(F.col("reason").isNotNull())
     cells = records.filter(F.col("reason").isNull()).groupBy("i", "j").agg(F.sum("v").alias("v"))
-    rows = TR.transpose_to_rows(cells, n_rows)
+    if chunk_positions:
+        rows, keys, schema = TR.transpose_to_chunks(cells, n_rows, chunk_positions), ("row_id", "chunk"), TB.SPARSE_CHUNKS
+    else:
+        rows, keys, schema = TR.transpose_to_rows(cells, n_rows), ("row_id",), TB.SPARSE_ROWS_LONG
 
     def write(p: str) -> None:
-        write_rows(rows, f"{p}/rows", n_files)
+        write_rows(rows, f"{p}/rows", n_files, keys)
         quarantine.write.parquet(f"{p}/quarantine")
 
     files.committed_write(spark, path, write)
-    out = spark.read.schema(TB.SPARSE_ROWS_LONG).parquet(f"{path}/rows")
+    out = spark.read.schema(schema).parquet(f"{path}/rows")
     q = spark.read.parquet(f"{path}/quarantine")
     report = {"shape": (n_rows, n_cols), "quarantined": q.count()}
     return JobResult(path, out, report)

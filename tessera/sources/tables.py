@@ -80,6 +80,8 @@ SPARSE_ROWS_LONG = T.StructType(
         T.StructField("vals", T.ArrayType(T.DoubleType())),
     ]
 )
+# Long rows in numbered chunks.
+SPARSE_CHUNKS = T.StructType([SPARSE_ROWS_LONG[0], T.StructField("chunk", T.LongType()), *SPARSE_ROWS_LONG.fields[1:]])
 ENTRIES = USER_CELLS
 SCORES = T.StructType(
     [

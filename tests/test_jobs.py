@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import FEATURES
 from tessera import queries as Q
+from tessera.operators.layout import sparse_to_entries
 from tessera.plans import jobs as J
 from tessera.sources import files
 
@@ -138,3 +139,14 @@ def test_input_tag_follows_the_files_and_not_the_folder_time(spark, scratch):
     assert J.input_tag(spark, table) == tag
     spark.range(3).write.mode("append").parquet(table)
     assert J.input_tag(spark, table) != tag
+
+
+def test_long_rows_are_written_in_chunks_of_separate_files(spark, data_root, scratch):
+    whole = J.run_transpose(spark, small(data_root), f"{scratch}/rows", 4)
+    parts = J.run_transpose(spark, small(data_root), f"{scratch}/chunks", 4, chunk_positions=50)
+    assert parts.output.agg(F.max(F.size("idx"))).first()[0] <= 50
+    assert parts.output.filter("exists(idx, x -> floor(x / 50) != chunk)").count() == 0
+    a, b = (sparse_to_entries(r.output) for r in (whole, parts))
+    assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
+    ranges = whole.output.groupBy(F.input_file_name()).agg(F.min("row_id").alias("a"), F.max("row_id").alias("b")).sort("a").collect()
+    assert len(ranges) == 4 and all(x.b < y.a for x, y in zip(ranges, ranges[1:]))
