@@ -9,9 +9,9 @@ is left out.  Exact copies count once and arrival order never matters.
 The merge is an associative, idempotent aggregate, so batch and streaming
 upserts share it and a re-applied portion changes nothing.  Its state per
 ``row_id`` is the latest time plus the greatest and least vector seen at
-that time; the row is a conflict exactly when the two differ.  One hash
-aggregate with map-side combining computes it, so a row_id holding many
-versions does not land whole in one task before being reduced.
+that time; the row is a conflict exactly when the two differ.  One aggregate
+with map-side combining computes it, so a row_id holding many versions does
+not land whole in one task before being reduced.
 """
 
 from __future__ import annotations

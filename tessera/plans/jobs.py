@@ -26,6 +26,7 @@ from tessera.operators import means as M
 from tessera.operators import product as P
 from tessera.operators import snapshot as S
 from tessera.operators import transpose as TR
+from tessera.operators.cells import aggregate_cells
 from tessera.operators.scores import row_scores
 from tessera.operators.tiles import tile_gram, tile_product
 from tessera.operators.vectorops import subtract_vector
@@ -44,7 +45,7 @@ from tessera.session import work_dir
 from tessera.sources import dimensions as D
 from tessera.sources import files
 from tessera.sources import tables as TB
-from tessera.sources.versioned import VersionedTable
+from tessera.sources.layered import LayeredTable
 from tessera.sources.weights import weight_report
 
 DEFAULT_OFFSET_FILE = "baseline/part-00000"
@@ -570,26 +571,23 @@ def input_tag(spark: SparkSession, path: str) -> str:
     return f"{path}@{found.n}:{found.size}:{found.hash}"
 
 
+def snapshot_table(spark: SparkSession, path: str) -> LayeredTable:
+    """The snapshot table at ``path``, one state per row_id."""
+    return LayeredTable(spark, path, SNAPSHOT_STATE, lambda states: S.merge_state(S.state_to_versions(states)))
+
+
 def upsert_snapshot(spark: SparkSession, versions: DataFrame, table_path: str, tag: str, width: int = 32) -> dict:
     """Merge feature versions into the snapshot table at ``table_path``.
 
     Invalid versions are not merged; conflicting ties are reported.  A tag
     already applied leaves the table unchanged.
     """
-    table = VersionedTable(spark, table_path, SNAPSHOT_STATE)
-    if tag in table.applied_tags():
-        return {"applied": False}
     valid = versions.filter(dense_reason("vec", width).isNull())
-    state = S.merge_state(valid, table.read())
-    version = table.commit(state, [tag])
-    return {"applied": True, "version": version}
+    return {"applied": snapshot_table(spark, table_path).merge(S.merge_state(valid), tag)}
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
-    state = VersionedTable(spark, table_path, SNAPSHOT_STATE).read()
-    if state is None:
-        return spark.createDataFrame([], TB.USER_FEATURES)
-    return S.snapshot_from_state(state)
+    return S.snapshot_from_state(snapshot_table(spark, table_path).read())
 
 
 def run_feature_snapshot_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> JobResult:
@@ -607,7 +605,7 @@ def run_feature_snapshot_upsert(spark: SparkSession, data_dir: str, table_path:
     )
     src = f"{data_dir.rstrip('/')}/user_features.parquet"
     report = upsert_snapshot(spark, data.table("user_features"), table_path, input_tag(spark, src), data.width)
-    state = VersionedTable(spark, table_path, SNAPSHOT_STATE).read()
+    state = snapshot_table(spark, table_path).read()
     conflicts = work_dir(spark, "snapshot-conflicts")
     files.committed_write(spark, conflicts, S.conflicts_from_state(state).write.parquet)
     report |= {"conflicts": spark.read.parquet(conflicts).count(), "conflicts_path": conflicts}
@@ -619,23 +617,20 @@ def feature_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feature_snapshot_upsert(spark, data_dir).output
 
 
+def cell_totals_table(spark: SparkSession, path: str) -> LayeredTable:
+    """The cell table at ``path``, one total and record count per cell."""
+    totals = [F.sum("v").alias("v"), F.sum("n_records").alias("n_records")]
+    return LayeredTable(spark, path, CELL_TABLE, lambda cells: cells.groupBy("i", "j").agg(*totals))
+
+
 def merge_cells(spark: SparkSession, records: DataFrame, table_path: str, tag: str, n_items: int = 10000) -> dict:
     """Add per-cell totals and record counts of valid ``records`` into the cell table."""
-    table = VersionedTable(spark, table_path, CELL_TABLE)
-    if tag in table.applied_tags():
-        return {"applied": False}
     valid = records.filter(cell_reason(n_items).isNull())
-    new = valid.groupBy("i", "j").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("n_records"))
-    old = table.read()
-    if old is not None:
-        new = old.unionByName(new).groupBy("i", "j").agg(F.sum("v").alias("v"), F.sum("n_records").alias("n_records"))
-    version = table.commit(new, [tag])
-    return {"applied": True, "version": version}
+    return {"applied": cell_totals_table(spark, table_path).merge(aggregate_cells(valid, with_counts=True), tag)}
 
 
 def read_cells_table(spark: SparkSession, table_path: str) -> DataFrame:
-    df = VersionedTable(spark, table_path, CELL_TABLE).read()
-    return df if df is not None else spark.createDataFrame([], CELL_TABLE)
+    return cell_totals_table(spark, table_path).read()
 
 
 def run_cells_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> JobResult:

@@ -38,6 +38,12 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [n for n in list_names(spark, path) if not n.startswith(("_", "."))]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file, replacing nothing: the path must be new."""
     fs, p = _fs(spark, path)
