@@ -3,10 +3,11 @@
 Every document becomes pieces of at most the longest permitted length.
 Pieces are packed longest first, each into the open sequence with the least
 room that still holds it.  When none does, a new sequence is opened at the
-length that costs least.  That choice is made jointly: each permitted length
-is tried as the least size of new sequences for the whole batch, and the
-cheapest plan is kept.  At last each sequence shrinks to the shortest
-permitted length that holds its pieces.
+length that costs least for each token it would hold: every permitted length
+is filled in thought with the pieces still to be packed.  So the choice follows
+from all lengths and pieces together.  The same batch is also packed with one
+least length for all new sequences, and the cheapest plan is kept.  At last
+each sequence shrinks to the shortest permitted length that holds its pieces.
 
 A length counts words plus one end marker per document.  Null and empty texts
 are one end marker.  Repeated rows are packed each on its own.  Each task
@@ -52,25 +53,54 @@ def pieces_of(data: bytes | None, longest: int) -> list[tuple[int, int, int]]:
     return [(min(longest, n - k * longest), a, b) for k, (a, b) in enumerate(zip(starts, ends, strict=True))]
 
 
-def pack(sizes: list[int], lengths: tuple[int, ...], cost: Callable[[int], float], least: int) -> tuple[float, list]:
-    """Best-fit decreasing with new sequences of at least ``least`` tokens.
+def fill(room: int, counts: list[int], present: int) -> int:
+    """Tokens that come into ``room`` when the largest piece that still fits is always taken.
 
-    Returns the cost and, per sequence, its final length and the pieces in it.
-    ``rooms`` has bit r set while some open sequence has room r, which finds
-    the tightest fit with a shift.
+    ``counts`` has the number of pieces of each size, ``present`` a bit for each size that occurs.
+    """
+    used = 0
+    while present := present & ((2 << room) - 1):
+        size = present.bit_length() - 1
+        taken = size * min(counts[size], room // size)
+        used, room, present = used + taken, room - taken, present ^ (1 << size)
+    return used
+
+
+def pack(sizes: list[int], lengths: tuple[int, ...], cost: Callable[[int], float], least: int | None = None) -> tuple[float, list]:
+    """Best-fit decreasing; returns the cost and, per sequence, its final length and the pieces in it.
+
+    New sequences take the length that promises the least cost per token, or,
+    with ``least``, the cheapest one of at least that many tokens.  ``rooms``
+    has bit r set while some open sequence has room r, which finds the tightest
+    fit with a shift.
     """
     opened: list[list[int]] = []
     with_room: dict[int, list[int]] = {}
     rooms = 0
+    counts = [0] * (lengths[-1] + 1)
+    for size in sizes:
+        counts[size] += 1
+    present = sum(1 << size for size, n in enumerate(counts) if n)
+
+    def price(length: int, size: int) -> float:
+        used = size + fill(length - size, counts, present)
+        return cost(min(c for c in lengths if c >= used)) / used
+
     for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
         size = sizes[i]
+        counts[size] -= 1
+        if not counts[size]:
+            present ^= 1 << size
         if fitting := rooms >> size:
             room = size + (fitting & -fitting).bit_length() - 1
             k = with_room[room].pop()
             if not with_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((c for c in lengths if c >= max(size, least)), key=cost)
+            if least is None:
+                room = min((c for c in lengths if c >= size), key=lambda c: price(c, size))
+            else:
+                room = min((c for c in lengths if c >= max(size, least)), key=cost)
             k = len(opened)
             opened.append([])
         opened[k].append(i)
@@ -83,7 +113,7 @@ def pack(sizes: list[int], lengths: tuple[int, ...], cost: Callable[[int], float
 
 
 def pack_jointly(sizes: list[int], lengths: tuple[int, ...], cost: Callable[[int], float]) -> list:
-    return min((pack(sizes, lengths, cost, least) for least in lengths), key=lambda plan: plan[0])[1]
+    return min((pack(sizes, lengths, cost, least) for least in (None, *lengths)), key=lambda plan: plan[0])[1]
 
 
 def pack_documents(

@@ -130,6 +130,21 @@ def test_packing_covers_every_text(spark):
     assert packing.pack_documents(documents(spark, [])).count() == 0
 
 
+def test_packing_chooses_lengths_by_the_pieces_still_to_come():
+    cost = lambda length: length * (1 + length / 64)  # 20 for 16 tokens, 48 for 32
+    sizes = [16] * 6 + [10] * 6
+    by_least = [packing.pack(sizes, (16, 32), cost, least)[0] for least in (16, 32)]
+    assert by_least == [240, 240]
+    plan = packing.pack_jointly(sizes, (16, 32), cost)
+    assert sorted((length, sorted(sizes[i] for i in members)) for length, members in plan) == [(16, [16])] * 6 + [(32, [10] * 3)] * 2
+    r = random.Random(3)
+    for _ in range(50):
+        sizes = [r.randint(1, 32) for _ in range(r.randint(1, 60))]
+        plan = packing.pack_jointly(sizes, (16, 32), cost)
+        assert sorted(i for _, members in plan for i in members) == list(range(len(sizes)))
+        assert sum(cost(length) for length, _ in plan) <= min(packing.pack(sizes, (16, 32), cost, least)[0] for least in (16, 32))
+
+
 def test_license_templates():
     find = lambda t: licenses.scan_text(t.encode() if t is not None else None, licenses.PHRASES, tuple(licenses.TEMPLATES))
     assert find(None) == find("") == (0, 0, None, None, "", "", 0.0)
