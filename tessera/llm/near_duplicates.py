@@ -224,7 +224,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")),
         "components",
     )
-    least = named.groupBy("component").agg(F.min("doc_id").alias("least"))
+    # From files, both sides of the join are plain shuffles, which Spark splits where one group is large.
+    least = stored(named.groupBy("component").agg(F.min("doc_id").alias("least")), "least-ids")
     return named.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 

@@ -25,6 +25,17 @@ def text_bytes(name: str = "text") -> Column:
     return F.col(name).cast("binary")
 
 
+def bound_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Hand texts to Python workers in batches of at most ``size`` from now on, unless the session has its own limit.
+
+    A batch is held several times over, by the JVM outside its heap and by the
+    worker, and long texts would fill Spark's default size in every task.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if key not in spark.conf.getAll:
+        spark.conf.set(key, size)
+
+
 def fold(column: str, parts: int) -> Column:
     """A stable share 0 .. parts-1 of each row, from the CRC-32 of its id as text."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts
