@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import decontamination, near_duplicates, packing, quality, toxicity
 from tessera.llm.storage import stored
-from tessera.llm.text import read
+from tessera.llm.text import bound_batches, read
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return quality.keep_good(docs, read(spark, sf_dir, "labels"))
 
 
 def civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return toxicity.keep_civil(docs, read(spark, sf_dir, "labels"))
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return near_duplicates.keep_one_per_group(docs)
 
 
@@ -26,6 +29,7 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return packing.pack_documents(docs)
 
 
