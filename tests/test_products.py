@@ -1,6 +1,7 @@
 """Products against NumPy, with and without hot-key salting, and plan shapes."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tessera.operators import product as P
+from tessera.operators.cells import RECORDS_PER_TASK, aggregate_cells
 from tessera.operators.scores import dot_scores, entry_scores, row_scores
-from tessera.operators.tiles import TILE_CELLS, tile_gram, tile_product
+from tessera.operators.tiles import ENTRIES_PER_TASK, TILE_CELLS, tile_gram, tile_product
 from tessera.operators.vectorops import subtract_vector
 
 from helpers import ENTRIES, dense, entries_of, to_matrix
@@ -174,3 +176,15 @@ def test_large_weight_sets_give_the_same_scores(spark, block_elements):
     assert np.allclose(found["score"], expected[found["row_id"], places], equal_nan=True)
     with pytest.raises(Exception, match="expected 32 elements"):
         row_scores(dense(spark, np.ones((1, 31))), weights, 32).collect()
+
+
+def test_tasks_grow_with_the_number_of_records(spark, capsys):
+    few = spark.createDataFrame([(0, 1, 2.0), (0, 1, 3.0), (7, 1, 1.0)], ENTRIES)
+    summed = aggregate_cells(few, n_records=50 * RECORDS_PER_TASK)
+    assert summed.rdd.getNumPartitions() == 50
+    assert sorted(map(tuple, summed.collect())) == [(0, 1, 5.0), (7, 1, 1.0)]
+
+    product = tile_gram(summed, 3, n_entries=20 * ENTRIES_PER_TASK)  # every entry is sent twice, to the left and to the right
+    product.explain()
+    assert re.search(r"shufflepartition\w*\([^\n]*, 40\)", capsys.readouterr().out)
+    assert list(map(tuple, product.collect())) == [(1, 1, 26.0)]
