@@ -232,7 +232,7 @@ def _user_group_totals(spark: SparkSession, data: MatrixData, finite_only: bool)
 def group_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group × group Gram matrix of the user-group totals ``M = U·G``."""
     data = MatrixData(spark, data_dir)
-    return tile_gram(_user_group_totals(spark, data, False), GROUPS)
+    return tile_gram(_user_group_totals(spark, data, False), GROUPS, n_entries=data.n_records)
 
 
 def _centred_cross_product(
