@@ -317,7 +317,7 @@ def group_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     item_sums = M.entry_column_sums(records).select(F.lit(0).alias("i"), "j", F.col("s").alias("v"))
     group_sums = P.multiply(spark, item_sums, data.groups()).select("j", F.col("v").alias("s"))
     sums = M.vector_from_sums(group_sums, GROUPS, 1.0)
-    return _centred_cross_product(spark, tile_gram(totals, GROUPS), sums, data.n_users, dense_all=True)
+    return _centred_cross_product(spark, tile_gram(totals, GROUPS, n_entries=data.n_records), sums, data.n_users, dense_all=True)
 
 
 # Validation -------------------------------------------------------------------
