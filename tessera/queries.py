@@ -208,7 +208,8 @@ def _stored_entries(rows: DataFrame) -> DataFrame:
 def transpose_multiply_features_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """``Xᵀ·U``: per feature and item, the feature-weighted total over users."""
     data = MatrixData(spark, data_dir)
-    out = tile_product(_dense_entries_all(data.snapshot()), data.cells(), data.width, data.items)
+    n_entries = data.n_records + data.width * data.table("user_features").count()
+    out = tile_product(_dense_entries_all(data.snapshot()), data.cells(), data.width, data.items, n_entries=n_entries)
     return out.select(F.col("i").cast("int").alias("i"), "j", "v")
 
 
@@ -221,7 +222,7 @@ def gram_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def gram_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term × term co-occurrence: the Gram matrix of the deduplicated term rows."""
     data = MatrixData(spark, data_dir)
-    return tile_gram(_stored_entries(data.valid_terms(dedup=True)), data.terms)
+    return tile_gram(_stored_entries(data.valid_terms(dedup=True)), data.terms, n_entries=_stored_entries(data.valid_terms()).count())
 
 
 def _user_group_totals(spark: SparkSession, data: MatrixData, finite_only: bool) -> DataFrame:
@@ -296,7 +297,7 @@ def covariance_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MatrixData(spark, data_dir)
     records = valid_records(data.table("user_cells"), data.items, finite_only=True)
     sums = M.vector_from_sums(M.entry_column_sums(records), data.items, 1.0)
-    g = tile_gram(data.cells(finite_only=True), data.items)
+    g = tile_gram(data.cells(finite_only=True), data.items, n_entries=data.n_records)
     return _centred_cross_product(spark, g, sums, data.n_users, dense_all=False)
 
 
@@ -306,7 +307,8 @@ def covariance_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = data.valid_terms(dedup=True)
     entries = _stored_entries(rows)
     sums = M.vector_from_sums(M.entry_column_sums(entries), data.terms, 1.0)
-    return _centred_cross_product(spark, tile_gram(entries, data.terms), sums, rows.count(), dense_all=False)
+    g = tile_gram(entries, data.terms, n_entries=_stored_entries(data.valid_terms()).count())
+    return _centred_cross_product(spark, g, sums, rows.count(), dense_all=False)
 
 
 def group_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
