@@ -20,6 +20,7 @@ import numpy as np
 
 HIDDEN, WINDOW, LANES = 16, 16, 512
 STEP_TOKENS = LANES * WINDOW // 2
+STEP_WEIGHTS = 1 << 14  # weights changed at once, few enough for the processor's cache
 LEAST_SIDE = 32
 END = 0
 
@@ -177,11 +178,13 @@ class Trainer:
     def step(self, grad: np.ndarray, n: int) -> None:
         self.steps += 1
         self.tokens += n
-        grad = np.clip(grad / max(n, 1) * LANES, -5, 5)
-        self.mean += 0.1 * (grad - self.mean)
-        self.square += 0.01 * (grad * grad - self.square)
-        size = np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-6
-        self.weights -= self.rate * min(1, n / STEP_TOKENS) * (self.mean / (1 - 0.9**self.steps)) / size
+        for k in range(0, len(grad), STEP_WEIGHTS):
+            part = slice(k, k + STEP_WEIGHTS)
+            g, mean, square = np.clip(grad[part] / max(n, 1) * LANES, -5, 5), self.mean[part], self.square[part]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            size = np.sqrt(square / (1 - 0.99**self.steps)) + 1e-6
+            self.weights[part] -= self.rate * min(1, n / STEP_TOKENS) * (mean / (1 - 0.9**self.steps)) / size
 
 
 def run_documents(weights: np.ndarray, docs: list[np.ndarray], trainer: Trainer | None = None) -> np.ndarray:
