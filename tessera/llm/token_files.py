@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text import read, text_bytes
+from tessera.llm.word_table import Spans
 from tessera.session import work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -43,7 +44,17 @@ FILE_COLUMNS = "part int, before long, doc_id long, n_tokens long, tokens array<
 WHITE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token reaches across the start of a space that a word follows.
 WORD_GAP = re.compile(f" (?=[^{WHITE}])")
-OTHER_GAP = re.compile(f"[{WHITE}] (?![^{WHITE}])")
+# Words that keep their ids where others stand around them, if those are of this kind too.
+APART = re.compile(f"[ \t-\r][^{WHITE}](.*[^{WHITE}])?", re.DOTALL)
+# A mark is never in one token with a letter or digit before it.  Special tokens hold none of these.
+MARK, LETTER, BREAK, INK = 1, 2, 4, 8
+KINDS = np.zeros(256, np.uint8)
+KINDS[list(b",.;:!?)")] |= MARK
+KINDS[[c for c in range(128) if chr(c).isalnum()]] |= LETTER
+KINDS[list(b"\t\n\v\f\r")] |= BREAK
+KINDS[ord("!") : ord("~") + 1] |= INK
+# White space as bytes, as numbers of one to three bytes.
+WHITE_BYTES = [int.from_bytes(chr(c).encode()) for c in range(0x3001) if re.match(f"[{WHITE}]", chr(c))]
 SLICE_CHARACTERS = 1 << 20
 WORDS_AT_ONCE = 500_000
 KNOWN_WORDS = 600_000
@@ -54,7 +65,8 @@ class WordEncoder:
     """Ids of whole texts from a byte-level tokenizer that is asked once per distinct word.
 
     The tokenizer never joins a word with the space after it, so a text's ids
-    are those of its words, each with the space before it.
+    are those of its words, each with the space before it.  Line breaks and
+    marks behind a word are looked up by themselves.
     """
 
     def __init__(self, tokenizer: bytes):
@@ -67,65 +79,112 @@ class WordEncoder:
             self.lengths[i] = len(token)  # one character stands for one byte
         for i, token in self.tokenizer.get_added_tokens_decoder().items():
             self.lengths[i] = len(token.content.encode())
-        self.known: dict[str, bytes] = {}
-        self.met_again: set[str] = set()
+        self.known: dict[bytes, bytes] = {}
+        self.known_before: dict[bytes, bytes] = {}  # dropped unless met again
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Encode new words, many as one text, whose ids are told apart by the bytes that they stand for."""
-        again = words & self.known.keys()
-        self.met_again |= again
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.met_again = {w: self.known[w] for w in self.met_again}, set()
-        words = words - again
-        spaced = [w for w in words if WORD_GAP.match(w)]
-        for at in range(0, len(spaced), 100):
-            some = spaced[at : at + 100]
-            ids = self._ids(["".join(some)])[0]
-            ends = np.cumsum([len(w.encode()) for w in some])
+        if len(self.known) > KNOWN_WORDS // 2:
+            self.known, self.known_before = {}, self.known
+        missing = [w for w in words if w not in self.known]
+        again = {w: self.known_before[w] for w in missing if w in self.known_before}
+        self.known |= again
+        apart: list[str] = []
+        others: list[str] = []
+        for w in missing:
+            if w not in again:
+                text = w.decode()
+                (apart if APART.fullmatch(text) else others).append(text)
+        for at in range(0, len(apart), 100):
+            text = apart[at : at + 100]
+            ids, some = self._ids(["".join(text)])[0], list(map(str.encode, text))
+            ends = np.cumsum(list(map(len, some)))
             cuts = (4 * (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)).tolist()
             data = ids.tobytes()
             self.known.update(zip(some, [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
-        others = [w for w in words if w not in self.known]
-        self.known.update(zip(others, map(np.ndarray.tobytes, self._ids(others)), strict=True))
+        self.known.update(zip(map(str.encode, others), map(np.ndarray.tobytes, self._ids(others)), strict=True))
+
+    def _look_up(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each part; equal words are found together, so each is looked up once."""
+        data, edges = b"".join(parts), np.cumsum([0, *map(len, parts)])
+        starts = word_starts(data, edges)
+        spans = Spans(data, starts, np.append(starts[1:], len(data)), np.zeros(len(starts), np.int64))
+        _, first, word = np.unique(spans.hashes, return_index=True, return_inverse=True)
+        apart = np.flatnonzero(~spans.equal(np.arange(len(starts)), first[word]))  # other words with the same hash
+        word[apart] = len(first) + np.arange(len(apart))
+        first = np.append(first, apart)
+        words = [data[a : a + n] for a, n in zip(starts[first].tolist(), spans.lengths[first].tolist())]
+        self._learn(words)
+        found = [self.known[w] for w in words]
+        sizes = np.array([len(x) // 4 for x in found], np.int64)
+        counts = sizes[word]
+        ends = np.append(0, np.cumsum(counts))
+        places = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], counts) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), np.uint32)[places].tobytes()
+        cuts = (4 * ends[np.searchsorted(starts, edges)]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         found: list[list[bytes]] = [[] for _ in texts]
-        held: list[tuple[int, list[str]]] = []
+        owners: list[int] = []
+        parts: list[bytes] = []
 
         def look_up() -> None:
-            self._learn(set().union(*(words for _, words in held)))
-            for k, words in held:
-                found[k].append(b"".join(map(self.known.__getitem__, words)))
-            held.clear()
+            for k, ids in zip(owners, self._look_up(parts), strict=True):
+                found[k].append(ids)
+            owners.clear()
+            parts.clear()
 
         n = 0
         for k, text in enumerate(texts):
-            for words in words_of(text):
-                held.append((k, words))
-                n += len(words)
+            for part in slices(text):
+                owners.append(k)
+                parts.append(part.encode())
+                n += part.count(" ") + 1
                 if n > WORDS_AT_ONCE:
                     look_up()
                     n = 0
-        look_up()
-        return [b"".join(parts) for parts in found]
+        if parts:
+            look_up()
+        return [b"".join(ids) for ids in found]
 
 
-def words_of(text: str) -> Iterator[list[str]]:
-    """The words of a text with the space before them, a slice of the text at a time."""
+def slices(text: str) -> Iterator[str]:
+    """A text in parts of bounded size that begin where a word does."""
     at = 0
     while at < len(text):
-        gap = WORD_GAP.search(text, at + SLICE_CHARACTERS)
+        gap = WORD_GAP.search(text, at + SLICE_CHARACTERS) if len(text) - at > SLICE_CHARACTERS else None
         end = gap.start() if gap else len(text)
-        part = text[at:end]
-        first, *others = WORD_GAP.split(part) if OTHER_GAP.search(part) else part.split(" ")
-        yield [first, *[" " + w for w in others]]
+        yield text[at:end]
         at = end
 
 
+def word_starts(data: bytes, edges: np.ndarray) -> np.ndarray:
+    """Where words begin, with the space before them, or line breaks and marks behind them.
+
+    The texts lie one behind the other between ``edges``.
+    """
+    codes = np.frombuffer(data + bytes(3), np.uint8)
+    ends = np.zeros(len(data) + 1, bool)
+    ends[edges] = True
+    gaps = np.flatnonzero(codes[: len(data)] == ord(" "))
+    gaps = gaps[~ends[gaps + 1]]
+    one = codes[gaps + 1].astype(np.int64)
+    white = np.isin(one, WHITE_BYTES)
+    wide = np.flatnonzero(one >= 0x80)
+    two = one[wide] << 8 | codes[gaps[wide] + 2]
+    white[wide] = np.isin(two, WHITE_BYTES) | np.isin(two << 8 | codes[gaps[wide] + 3], WHITE_BYTES)
+    ends[gaps[~white]] = True
+    kinds = KINDS[codes[: len(data)]]
+    before, kinds = kinds[:-1], kinds[1:]
+    ends[1:-1] |= ((kinds & MARK != 0) & (before & LETTER != 0)) | ((kinds & BREAK != 0) & (before & INK != 0))
+    return np.flatnonzero(ends[:-1])
+
+
 @cache
 def encoder(tokenizer: bytes) -> WordEncoder:
     return WordEncoder(tokenizer)

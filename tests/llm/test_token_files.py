@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm import token_files
 from tessera.llm.token_files import TOKENIZER, WordEncoder, ids_checksum, read_tokens, write_tokens
+from tessera.llm.word_table import Spans
 
 DOCS = "doc_id long, text string, part int, tokens string"
 
@@ -37,6 +38,19 @@ def test_words_give_the_ids_of_whole_texts(monkeypatch):
     assert [np.frombuffer(x, np.uint32).tolist() for x in encoder.encode(texts)] == whole
 
 
+def test_marks_and_line_breaks_are_looked_up_by_themselves(monkeypatch):
+    with open(tokenizer_path(), "rb") as f:
+        model = f.read()
+    encoder = WordEncoder(model)
+    encoder.encode([" be. be, be! be\n be; be"])
+    assert set(encoder.known) == {b" be", b".", b",", b"!", b"\n", b";"}
+    monkeypatch.setattr(Spans, "_hashes", lambda self: np.zeros(len(self.starts), np.uint64))  # every word has the same hash
+    texts = odd_texts()[:100]
+    own = Tokenizer.from_buffer(model)
+    whole = [own.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, np.uint32).tolist() for x in encoder.encode(texts)] == whole
+
+
 def test_files_hold_all_documents_in_order(spark, scratch):
     own = Tokenizer.from_file(tokenizer_path())
     texts = [None, *odd_texts(), "long word " * 50_000]
