@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import read, text_bytes
+from tessera.llm.text import bound_batches, read, text_bytes
 from tessera.llm.word_table import Spans
 from tessera.session import work_dir
 
@@ -222,8 +222,10 @@ def write_tokens(
     ``tokenizer`` is a byte-level tokenizer file, by default that of the
     environment's TOKENIZER_DIR.  It is read where the query is planned and
     travels with the tasks.  Texts are put in order before they are tokenized,
-    so sampling the ids for the order costs no tokenizing.
+    so sampling the ids for the order costs no tokenizing.  Texts reach the tasks
+    in batches of bounded size.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), "rb") as f:
         model = f.read()
     spread = F.xxhash64("text")  # rows that repeat an id need not share a task

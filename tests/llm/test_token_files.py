@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
@@ -88,3 +89,12 @@ def test_missing_and_repeated_ids_and_no_rows(spark, scratch):
     assert rows == [(0, None, 3), (3, 1, 1), (4, 3, 2), (6, 3, 2)]
     write_tokens(docs.limit(0), f"{scratch}/none")
     assert read_tokens(spark, f"{scratch}/none").count() == 0
+
+
+def test_long_texts_reach_the_tokenizer_in_small_batches(spark, scratch):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(key)
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": pa.array([b.nbytes], pa.int64())}) for b in batches)
+    docs = spark.range(0, 60, 1, 1).selectExpr("id as doc_id", "repeat('word ', 100000) as text")
+    write_tokens(docs.limit(1), f"{scratch}/tokens")
+    assert max(r.size for r in docs.select("text").mapInArrow(sizes, "size long").collect()) < 10 << 20
