@@ -21,7 +21,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import log, log10
+from itertools import repeat
+from math import isqrt, log, log10
 from zlib import crc32
 
 import numpy as np
@@ -40,6 +41,7 @@ KNOWN_WORDS = 200_000
 SHARED_PART = 4  # one in so many classes holds shared tokens
 BUFFER_TOKENS = 4_000_000
 CHUNK = 4096
+TOKENS_A_WEIGHT = 8  # in a training task, at least
 MODEL = "chunk int, share int, tokens long, weights array<float>"
 SCORED = (
     "row long, doc_id long, held_out boolean, n_tokens long, n_known long, known_log double, "
@@ -85,19 +87,21 @@ class Words:
         self.tokens, self.ends = tokens, ends
         self.base_log = log10(tokens + 0.5 * (distinct + 1))
         inside = counts[: self.in_model]
-        own = [crc32(r["word"]) % self.shared for r in rows[: self.in_model]]
-        masses = masses - np.bincount(np.array(own, np.int64), inside + 0.5, self.shared)
+        hashed = np.array([crc32(r["word"]) % self.shared for r in rows], np.int64)
+        self.token = np.append(self.first_shared + hashed, 0).astype(np.int32)  # by rank; the last is for words without one
+        self.token[: self.in_model] = np.arange(1, self.in_model + 1)
+        masses = masses - np.bincount(hashed[: self.in_model], inside + 0.5, self.shared)
         self.shared_logs = np.log10(masses + 0.5)  # one half for words never seen
         self.frequency = np.zeros(side * side)
         self.frequency[0], self.frequency[1 : 1 + len(inside)], self.frequency[self.first_shared :] = ends, inside, masses
 
     def ranks(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter((self.rank.get(w, -1) for w in words), np.int64, len(words))
+        return np.fromiter(map(self.rank.get, words, repeat(-1)), np.int64, len(words))
 
     def steps(self, words: list[bytes], ranks: np.ndarray) -> np.ndarray:
         """The document as the model reads it: a token for every word, and the end."""
-        tokens = np.append(ranks + 1, recurrent.END).astype(np.int32)
-        outside = np.flatnonzero((ranks < 0) | (ranks >= self.in_model))
+        tokens = np.append(self.token[ranks], np.int32(recurrent.END))
+        outside = np.flatnonzero(ranks < 0)
         tokens[outside] = [self.first_shared + crc32(words[k]) % self.shared for k in outside.tolist()]
         return tokens
 
@@ -129,7 +133,13 @@ def averaged(models: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def learn(docs: DataFrame, words: Words, weights: np.ndarray) -> np.ndarray:
-    """Weights after every task has learned from its documents, averaged."""
+    """Weights after every task has learned from its documents, averaged.
+
+    The model grows with the corpus, so tasks take more documents each and
+    what they send stays a small part of the input.
+    """
+    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, words.tokens // (TOKENS_A_WEIGHT * len(weights)))
+    shares = isqrt(tasks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, held, size = recurrent.Trainer(weights), [], 0
@@ -144,7 +154,7 @@ def learn(docs: DataFrame, words: Words, weights: np.ndarray) -> np.ndarray:
         recurrent.run_documents(trainer.weights, held, trainer)
         if trainer.tokens:
             chunks = [trainer.weights[k : k + CHUNK] for k in range(0, len(weights), CHUNK)]
-            share = TaskContext.get().partitionId() % 64
+            share = TaskContext.get().partitionId() % shares
             columns = [
                 pa.array(range(len(chunks)), pa.int32()),
                 pa.array([share] * len(chunks), pa.int32()),
@@ -153,7 +163,7 @@ def learn(docs: DataFrame, words: Words, weights: np.ndarray) -> np.ndarray:
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["chunk", "share", "tokens", "weights"])
 
-    models = docs.select(text_bytes().alias("text")).mapInArrow(run, MODEL)
+    models = docs.select(text_bytes().alias("text")).coalesce(tasks).mapInArrow(run, MODEL)
     rows = averaged(averaged(models, ["chunk", "share"]), ["chunk"]).orderBy("chunk").toArrow()
     return rows["weights"].combine_chunks().flatten().to_numpy() if len(rows) else weights
 

@@ -268,6 +268,26 @@ def test_recurrent_gradient_and_state():
         assert gradient[k] == pytest.approx((below - above) / 0.02, rel=0.01, abs=0.01)
 
 
+def test_windows_hold_every_token_once_and_lengthen_with_fewer_lanes():
+    rng = np.random.default_rng(2)
+    tokens, _, _ = recurrent.lanes([rng.integers(0, 900, n).astype(np.int32) for n in (2000, *[50] * 40)])
+    seen, parts = np.zeros(tokens.shape, int), list(recurrent.windows(tokens, 1000))
+    for part in parts:
+        seen[part] += 1
+    assert (seen[tokens >= 0] == 1).all() and len(parts) < 6
+
+
+def test_model_copies_do_not_grow_with_the_partitions(spark, monkeypatch):
+    counts = spark.createDataFrame([(b"w1", 30), (b"w2", 20), (language_model.END, 10)], "word binary, c long")
+    words, sent, averaged = language_model.frequent_words(counts), [], language_model.averaged
+    monkeypatch.setattr(language_model, "averaged", lambda models, keys: sent.append(models.rdd.getNumPartitions()) or averaged(models, keys))
+    docs = documents(spark, ["w1 w2 w1"] * 300).repartition(10 * spark.sparkContext.defaultParallelism)
+    first = recurrent.first_weights(words.frequency)
+    learned = language_model.learn(docs, words, first)
+    assert sent[0] <= 2 * spark.sparkContext.defaultParallelism
+    assert len(learned) == len(first) and (learned != first).any()
+
+
 def test_likelihoods(spark):
     texts = [("the cat sat on the mat " * 20) + f"rare{k}" for k in range(60)] + [None, ""]
     docs = documents(spark, texts)
