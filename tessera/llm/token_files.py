@@ -58,6 +58,7 @@ WHITE_BYTES = [int.from_bytes(chr(c).encode()) for c in range(0x3001) if re.matc
 SLICE_CHARACTERS = 1 << 20
 WORDS_AT_ONCE = 500_000
 KNOWN_WORDS = 600_000
+WORDS_A_TEXT = 400
 ROWS_AT_ONCE = 1000
 
 
@@ -85,39 +86,49 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words, many as one text, whose ids are told apart by the bytes that they stand for."""
+    def _learn(self, words: list[bytes], plain: list[bool]) -> None:
+        """Encode new words, many as one text, whose ids are told apart by the bytes that they stand for.
+
+        ``plain`` marks words that are known to keep their ids beside others.
+        """
         if len(self.known) > KNOWN_WORDS // 2:
             self.known, self.known_before = {}, self.known
-        missing = [w for w in words if w not in self.known]
-        again = {w: self.known_before[w] for w in missing if w in self.known_before}
-        self.known |= again
-        apart: list[str] = []
-        others: list[str] = []
-        for w in missing:
-            if w not in again:
-                text = w.decode()
-                (apart if APART.fullmatch(text) else others).append(text)
-        for at in range(0, len(apart), 100):
-            text = apart[at : at + 100]
-            ids, some = self._ids(["".join(text)])[0], list(map(str.encode, text))
+        known, before = self.known, self.known_before
+        apart: list[bytes] = []
+        others: list[bytes] = []
+        for w, sure in zip(words, plain, strict=True):
+            if w in known:
+                continue
+            if w in before:
+                known[w] = before[w]
+            else:
+                (apart if sure or APART.fullmatch(w.decode()) else others).append(w)
+        for at in range(0, len(apart), WORDS_A_TEXT):
+            some = apart[at : at + WORDS_A_TEXT]
+            ids = self._ids([b"".join(some).decode()])[0]
             ends = np.cumsum(list(map(len, some)))
             cuts = (4 * (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)).tolist()
             data = ids.tobytes()
-            self.known.update(zip(some, [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
-        self.known.update(zip(map(str.encode, others), map(np.ndarray.tobytes, self._ids(others)), strict=True))
+            known.update(zip(some, [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
+        known.update(zip(others, map(np.ndarray.tobytes, self._ids(list(map(bytes.decode, others)))), strict=True))
 
     def _look_up(self, parts: list[bytes]) -> list[bytes]:
         """The ids of each part; equal words are found together, so each is looked up once."""
         data, edges = b"".join(parts), np.cumsum([0, *map(len, parts)])
         starts = word_starts(data, edges)
         spans = Spans(data, starts, np.append(starts[1:], len(data)), np.zeros(len(starts), np.int64))
-        _, first, word = np.unique(spans.hashes, return_index=True, return_inverse=True)
+        order = np.argsort(spans.hashes)
+        sorted_hashes = spans.hashes[order]
+        new = np.append(True, sorted_hashes[1:] != sorted_hashes[:-1])[: len(order)]
+        first, word = order[new], np.empty(len(order), np.int64)
+        word[order] = np.cumsum(new) - 1
         apart = np.flatnonzero(~spans.equal(np.arange(len(starts)), first[word]))  # other words with the same hash
         word[apart] = len(first) + np.arange(len(apart))
         first = np.append(first, apart)
         words = [data[a : a + n] for a, n in zip(starts[first].tolist(), spans.lengths[first].tolist())]
-        self._learn(words)
+        kinds = KINDS[np.frombuffer(data + bytes(2), np.uint8)]
+        inked = (kinds[starts[first] + 1] & kinds[starts[first] + spans.lengths[first] - 1] & INK) != 0
+        self._learn(words, (inked & (spans.eight[starts[first]] & 0xFF == ord(" "))).tolist())
         found = [self.known[w] for w in words]
         sizes = np.array([len(x) // 4 for x in found], np.int64)
         counts = sizes[word]
